@@ -55,13 +55,18 @@ def wkt_point(lon: Column, lat: Column) -> Column:
     return F.concat(F.lit("POINT ("), plain_number(lon), F.lit(" "), plain_number(lat), F.lit(")"))
 
 
+def clamp(c: Column, lo: float, hi: float) -> Column:
+    """``c`` limited to ``[lo, hi]``; NULL stays NULL (``least``/``greatest`` alone skip NULLs)."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
+
+
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in metres on a sphere of radius ``EARTH_RADIUS_M``."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    a = clamp(a, 0.0, 1.0)
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
 
 

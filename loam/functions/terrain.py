@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loam.functions.geometry import clamp
+
 # Reference incidence angle (degrees) of the normalised backscatter.
 REFERENCE_ANGLE_DEG = 35.0
 
@@ -45,7 +47,7 @@ def local_incidence_angle(theta: Column, slope: Column, aspect: Column, look: Co
     ar = F.atan(F.tan(s) * F.cos(r))
     az = F.atan(F.tan(s) * F.sin(r))
     c = F.cos(az) * F.cos(F.radians(theta) - ar)
-    return F.degrees(F.acos(F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0))))
+    return F.degrees(F.acos(clamp(c, -1.0, 1.0)))
 
 
 def cos_deg(x: Column) -> Column:
