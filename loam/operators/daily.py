@@ -9,7 +9,7 @@ one sensor-day group, whose size is bounded by the logger cadence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loam.functions.soil import is_soil_moisture, mask_invalid, nan_to_null
@@ -53,7 +53,7 @@ def daily_aggregates(rows: DataFrame) -> DataFrame:
     middle two values of an even count.
     """
     v = F.col("value")
-    return distinct_readings(rows).groupBy("sensor_id", "date").agg(
+    aggs = [
         F.avg(v).alias("mean"),
         F.median(v).alias("median"),
         F.min(v).alias("min"),
@@ -63,7 +63,8 @@ def daily_aggregates(rows: DataFrame) -> DataFrame:
         F.stddev_samp(v).alias("std_sample"),
         F.count(v).alias("n_values"),
         F.count(F.lit(1)).alias("n_rows"),
-    )
+    ]
+    return distinct_readings(rows).groupBy("sensor_id", "date").agg(*aggs)
 
 
 def masked_daily(daily: DataFrame, statistics=STATISTICS) -> DataFrame:
@@ -124,33 +125,54 @@ def approx_daily_median(readings: DataFrame, accuracy: int = 10_000) -> DataFram
     return daily.select("sensor_id", "date", mask_invalid(F.col("median_raw")).alias("median_approx"), "n")
 
 
-def network_spans(rows: DataFrame) -> DataFrame:
-    """First and last calendar date of each ``(continent, network)`` and the span length."""
-    return rows.groupBy("continent", "network").agg(
+def network_members(rows: DataFrame) -> DataFrame:
+    """``(continent, network, sensor_id)`` with the sensor's first and last date in that network.
+
+    A cheap pass: partial aggregation on the map side leaves one row per
+    sensor and task before the (tiny) shuffle, so spans and membership never
+    move the readings themselves.
+    """
+    return rows.groupBy("continent", "network", "sensor_id").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    ).withColumn("span_days", F.datediff("last_date", "first_date") + 1)
+    )
 
 
-def network_sensors(rows: DataFrame) -> DataFrame:
-    """Distinct ``(continent, network, sensor_id)`` of the given rows."""
-    return rows.select("continent", "network", "sensor_id").distinct()
+def network_spans(members: DataFrame) -> DataFrame:
+    """First and last calendar date of each ``(continent, network)`` and the span length."""
+    return members.groupBy("continent", "network").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    ).withColumn("span_days", F.datediff("last_date", "first_date") + 1)
 
 
-def calendar_spine(rows: DataFrame) -> DataFrame:
-    """Every sensor on every day of its network's observed span.
+def members_with_spans(members: DataFrame) -> DataFrame:
+    """Each network member with its network's span (``net_first``, ``net_last``, ``span_days``).
 
-    The spine is generated from the small sensor list and the span of each
-    network with ``sequence`` + ``explode`` - no join against the readings.
+    The span is a window over the member table - one row per sensor and
+    network, a dimension-sized table - so membership and spans come from a
+    single cheap pass over the readings, without a join back.
     """
-    spans = network_spans(rows)
-    return network_sensors(rows).join(spans, ["continent", "network"]).select(
+    w = Window.partitionBy("continent", "network")
+    return members.select(
         "continent", "network", "sensor_id",
-        F.explode(F.sequence("first_date", "last_date")).alias("date"),
+        F.min("first_date").over(w).alias("net_first"),
+        F.max("last_date").over(w).alias("net_last"),
+    ).withColumn("span_days", F.datediff("net_last", "net_first") + 1)
+
+
+def calendar_spine(rows: DataFrame) -> DataFrame:
+    """Every sensor on every day of its network's observed span (``sequence`` + ``explode``)."""
+    return members_with_spans(network_members(rows)).select(
+        "continent", "network", "sensor_id", F.explode(F.sequence("net_first", "net_last")).alias("date")
     )
 
 
 def daily_on_spine(readings: DataFrame, statistics=("mean",), masked: bool = True) -> DataFrame:
-    """Daily statistics on every day of each sensor's network span (NULL on empty days)."""
+    """Daily statistics on every day of each sensor's network span (NULL on empty days).
+
+    One full shuffle of the readings (the daily aggregation) plus one cheap
+    pre-aggregated pass for network membership; the spine is generated, not
+    joined from the readings.
+    """
     rows = soil_moisture_rows(readings)
     daily = daily_aggregates(rows)
     values = masked_daily(daily, statistics) if masked else daily.select("sensor_id", "date", *statistics)

@@ -11,8 +11,8 @@ from loam.operators.attributes import extended_attributes
 from loam.operators.daily import (
     daily_aggregates,
     distinct_readings,
-    network_sensors,
-    network_spans,
+    members_with_spans,
+    network_members,
     soil_moisture_rows,
 )
 
@@ -50,13 +50,14 @@ def sensor_summary(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     daily aggregation; the network spans are a small table joined by key.
     """
     rows = soil_moisture_rows(readings)
-    daily = daily_aggregates(rows).select("sensor_id", "date", "mean")
-    spans = network_spans(rows)
+    daily = daily_aggregates(rows)
+    members = members_with_spans(network_members(rows))
     # Each (network, sensor) of the spine sees the sensor's daily means inside the network's span.
-    members = network_sensors(rows).join(spans, ["continent", "network"])
-    per_day = members.join(daily, "sensor_id").where(F.col("date").between(F.col("first_date"), F.col("last_date")))
+    per_day = members.join(daily.select("sensor_id", "date", "mean"), "sensor_id").where(
+        F.col("date").between(F.col("net_first"), F.col("net_last"))
+    )
     valid = F.when(is_valid(F.col("mean")), F.col("mean"))
-    per_sensor = per_day.groupBy("continent", "network", "sensor_id").agg(
+    per_sensor = per_day.groupBy("continent", "network", "sensor_id", "span_days").agg(
         F.avg(valid).alias("sm_mean"),
         F.stddev_pop(valid).alias("sm_std"),
         F.min(valid).alias("sm_min"),
@@ -66,9 +67,8 @@ def sensor_summary(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         F.min("mean").alias("original_range_min"),
         F.max("mean").alias("original_range_max"),
     )
-    spans = spans.select("continent", "network", "span_days")
     attrs = sensors.select("sensor_id", "continent", "network", "station", "sensor_name", "latitude", "longitude")
-    out = per_sensor.join(spans, ["continent", "network"]).join(attrs, ["sensor_id", "continent", "network"])
+    out = per_sensor.join(attrs, ["sensor_id", "continent", "network"])
     return out.select(
         "sensor_id", "continent", "network", "station", "sensor_name", "latitude", "longitude",
         "sm_mean", "sm_std", "sm_min", "sm_max", "sm_median", "data_count",

@@ -260,8 +260,9 @@ def run_satellite_extract(spark: SparkSession, t: Tables, site_table: DataFrame,
 def daily_wide_lines(readings: DataFrame, sensors: DataFrame, statistics=daily.EXTRACT_STATISTICS) -> DataFrame:
     """The wide daily tables as CSV lines per (statistic, continent, network)."""
     rows = daily_rows(readings, sensors, None, True, statistics)
-    known = readings.join(sensors.select("sensor_id"), "sensor_id", "left_semi")
-    spans = daily.network_spans(daily.soil_moisture_rows(known))
+    members = rows.groupBy("continent", "network", "sensor_id").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    spans = daily.network_spans(members)
     return reshape.wide_csv_lines(rows, sensors, spans)
 
 
