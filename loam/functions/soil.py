@@ -17,9 +17,13 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+# White space trimmed from variable names (no regex: this runs on every reading).
+_TRIM_CHARS = " \t\n\r\f\v"
+
+
 def normalized_variable(variable: Column) -> Column:
     """``'Soil Moisture'`` and ``' soil moisture'`` both become ``'soil_moisture'``."""
-    return F.regexp_replace(F.lower(strip_ws(variable)), " ", "_")
+    return F.translate(F.lower(F.btrim(variable, F.lit(_TRIM_CHARS))), " ", "_")
 
 
 def is_soil_moisture(variable: Column) -> Column:

@@ -159,9 +159,21 @@ def members_with_spans(members: DataFrame) -> DataFrame:
     ).withColumn("span_days", F.datediff("net_last", "net_first") + 1)
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition a small table over the session's shuffle partitions before it is exploded.
+
+    A generator multiplies each row thousands of times; AQE sizes partitions by
+    the bytes *before* the explosion and would put a whole dimension table in
+    one task.  An explicit partition count is kept as given.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
 def calendar_spine(rows: DataFrame) -> DataFrame:
     """Every sensor on every day of its network's observed span (``sequence`` + ``explode``)."""
-    return members_with_spans(network_members(rows)).select(
+    members = spread(members_with_spans(network_members(rows)), "sensor_id")
+    return members.select(
         "continent", "network", "sensor_id", F.explode(F.sequence("net_first", "net_last")).alias("date")
     )
 
