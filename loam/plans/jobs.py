@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +109,7 @@ def _record(spark: SparkSession, status: DataFrame, out_path: str, ledger_path:
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
     try:
         return spark.read.schema(SCHEMAS["completed_units"]).parquet(ledger_path)
-    except Exception:  # a first run has no ledger yet
+    except AnalysisException:  # a first run has no ledger yet
         return None
 
 
@@ -134,12 +135,16 @@ def run_daily_extract(spark: SparkSession, readings: DataFrame, sensors: DataFra
 def _written_units(spark: SparkSession, path: str, file_format: str, unit_cols) -> DataFrame:
     """Units present in a written output, read from its partition folders."""
     fmt = file_format.lower()
-    if fmt == "csv":
-        df = spark.read.option("header", "true").csv(path)
-    elif fmt == "geojson":
-        df = spark.read.text(path)
-    else:
-        df = spark.read.parquet(path)
+    try:
+        if fmt == "csv":
+            df = spark.read.option("header", "true").csv(path)
+        elif fmt == "geojson":
+            df = spark.read.text(path)
+        else:
+            df = spark.read.parquet(path)
+    except AnalysisException:
+        # Nothing was written (every unit skipped or empty): no data files to read.
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in unit_cols))
     return df.select(*[F.col(c).cast("string").alias(c) for c in unit_cols]).distinct()
 
 
