@@ -61,7 +61,22 @@ QUERIES = {
     "coordinate_source_counts": catalog.coordinate_source_counts,
     "coordinate_rejects": catalog.coordinate_rejects,
     "coordinate_audit": catalog.coordinate_audit,
+    "gis_attribute_table": ground.gis_attribute_table,
+    "summary_distribution": ground.summary_distribution,
+    "daily_stats_long": ground.daily_stats_long,
+    "run_summary": jobs.run_summary,
+    "scan_observations": catalog.scan_observations,
+    "radar_series": satellite.radar_series,
+    "union_dates": satellite.union_dates,
+    "align_dates": satellite.align_dates,
+    "interpolate_gaps": satellite.interpolate_gaps,
 }
+ORDERED = {"station_series": ground.station_series}
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_ordered_query_matches_reference_sql(spark, duck, sf001, name):
+    assert assert_same_rows(ORDERED[name](spark, sf001), duck, reference_sql(name), ordered=True) > 0
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
