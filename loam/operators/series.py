@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loam.operators.daily import spread
 from loam.operators.sites import SITE_KEY
 
 
@@ -16,13 +17,19 @@ def union_dates(series: DataFrame) -> DataFrame:
 def align_dates(sites: DataFrame, series: DataFrame, variables) -> DataFrame:
     """Every site on every date of its network's union for each variable.
 
-    Sites are expanded with the variable list (a literal array, not a join),
-    left-joined to their network's dates and then to their own values.  A site
-    whose network has no date for a variable keeps one row with a NULL date.
+    Each network's dates for a variable are gathered into one sorted array -
+    bounded by the days of the imagery window - and joined to the sites by key,
+    so the join side per key is a single row.  The sites are spread over the
+    shuffle partitions before the arrays are exploded, so a network holding a
+    large share of the sites does not expand inside one task.  A site whose
+    network has no date for a variable keeps one row with a NULL date.
     """
-    dates = union_dates(series)
+    dates = union_dates(series).groupBy("continent", "network", "variable").agg(
+        F.sort_array(F.collect_list("date")).alias("_dates")
+    )
     per_var = sites.select(*SITE_KEY, "station", F.explode(F.array(*[F.lit(v) for v in variables])).alias("variable"))
-    spine = per_var.join(dates, ["continent", "network", "variable"], "left")
+    keyed = spread(per_var.join(dates, ["continent", "network", "variable"], "left"), *SITE_KEY)
+    spine = keyed.select(*SITE_KEY, "station", "variable", F.explode_outer("_dates").alias("date"))
     values = series.select(*SITE_KEY, "variable", "date", "value")
     out = spine.join(values, [*SITE_KEY, "variable", "date"], "left")
     return out.select(*SITE_KEY[:2], "station", *SITE_KEY[2:], "variable", "date", "value")
