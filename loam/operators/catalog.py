@@ -86,7 +86,9 @@ def coordinate_candidates(file_lines: DataFrame) -> DataFrame:
     """Per member, the result of every recovery strategy (NULL when it finds nothing).
 
     Columns: ``archive, member_no, file_path, header, metadata, pattern_match,
-    filename``, each strategy a ``struct(latitude, longitude)``.
+    filename``, each strategy a ``struct(latitude, longitude)``.  Every member
+    has a line 0 (an empty file reads as one empty line), so the grouping of
+    its lines covers every member.
     """
     no = F.col("line_no")
     text = strip_ws(F.col("line"))
@@ -116,23 +118,22 @@ def coordinate_candidates(file_lines: DataFrame) -> DataFrame:
         lat_hit.alias("lat_hit"), lon_hit.alias("lon_hit"),
         meta_pair.alias("meta_pair"), data_pair.alias("data_pair"),
     )
+    base_name = F.regexp_extract(F.col("file_path"), r"([^/\\]*)$", 1)
+    # Every strategy's result is an output of this one aggregation, so later
+    # expressions refer to plain columns instead of re-inlining the parsing.
     by_member = feats.groupBy(*MEMBER_KEY, "file_path").agg(
         F.max_by("lat_hit", F.when(F.col("lat_hit").isNotNull(), no)).alias("h_lat"),
         F.max_by("lon_hit", F.when(F.col("lon_hit").isNotNull(), no)).alias("h_lon"),
         F.min_by("meta_pair", F.when(F.col("meta_pair").isNotNull(), no)).alias("m"),
         F.min_by("data_pair", F.when(F.col("data_pair").isNotNull(), no)).alias("d"),
+        F.any_value(pair_in_name(base_name)).alias("f"),
     )
-    # Members whose first 100 lines are all absent still need the file-name strategy.
-    all_members = _members(file_lines)
-    joined = all_members.join(by_member, [*MEMBER_KEY, "file_path"], "left")
-    base_name = F.regexp_extract(F.col("file_path"), r"([^/\\]*)$", 1)
-    fname = pair_in_name(base_name)
-    return joined.select(
+    return by_member.select(
         *MEMBER_KEY, "file_path",
         F.when(F.col("h_lat").isNotNull() & F.col("h_lon").isNotNull(), _pair(F.col("h_lat"), F.col("h_lon"))).alias("header"),
         F.when(F.col("m").isNotNull(), _pair(F.col("m.lat"), F.col("m.lon"))).alias("metadata"),
         F.when(F.col("d").isNotNull(), _pair(F.col("d.lat"), F.col("d.lon"))).alias("pattern_match"),
-        F.when(fname.isNotNull(), _pair(fname["lat"], fname["lon"])).alias("filename"),
+        F.when(F.col("f").isNotNull(), _pair(F.col("f.lat"), F.col("f.lon"))).alias("filename"),
     )
 
 
