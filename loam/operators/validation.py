@@ -58,3 +58,17 @@ def quarantine(validated: DataFrame) -> DataFrame:
 def issue_counts(validated: DataFrame) -> DataFrame:
     """Line counts per issue and network."""
     return validated.groupBy("continent", "network", "issue").agg(F.count(F.lit(1)).alias("n"))
+
+
+def run_validation(validated: DataFrame, out_path: str) -> dict:
+    """Write the quarantine table (partitioned by issue) and the counts per issue and network.
+
+    Returns the two output paths.  Clean lines are not copied: the readings
+    table stays the source, and the quarantine is what aggregation jobs
+    anti-join against when they want clean input.
+    """
+    quarantine_path = f"{out_path}/quarantine"
+    counts_path = f"{out_path}/issue_counts"
+    quarantine(validated).write.partitionBy("issue").parquet(quarantine_path)
+    issue_counts(validated).coalesce(1).write.parquet(counts_path)
+    return {"quarantine": quarantine_path, "issue_counts": counts_path}

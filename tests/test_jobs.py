@@ -157,3 +157,36 @@ def test_sensor_catalog_job(spark, sf0001, tmp_path):
     assert result["summary"]["sensors"] > 0
     assert result["dropped_by_filter"] >= 0 and result["rejects"] >= 0
     assert spark.read.option("header", "true").csv(f"{result['output']}/sensors").count() == result["summary"]["sensors"]
+
+
+def test_validation_quarantine(spark, sf0001, tmp_path):
+    from loam.operators.validation import readings_validation, run_validation
+
+    t = Tables(spark, sf0001)
+    validated = readings_validation(t.readings, t.sensors)
+    paths = run_validation(validated, str(tmp_path / "validation"))
+    quarantined = spark.read.parquet(paths["quarantine"])
+    counts = spark.read.parquet(paths["issue_counts"])
+    assert quarantined.count() == validated.where("issue <> 'ok'").count()
+    assert counts.agg(F.sum("n")).first()[0] == t.readings.count()
+
+
+def test_satellite_job_reads_site_tables(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    site_status = jobs.run_site_aggregate(spark, t.readings, t.sensors, str(tmp_path / "sites"),
+                                          str(tmp_path / "ledger"), overwrite=True).collect()
+    site_table = jobs.read_site_tables(spark, site_status[0]["output"])
+    assert site_table.count() > 0
+    status = jobs.run_satellite_extract(spark, t, site_table, str(tmp_path / "sat"), str(tmp_path / "ledger"),
+                                        variables=("NDVI", "slope")).collect()
+    assert {r["unit"] for r in status} == {"NDVI", "slope"}
+    assert {r["status"] for r in status} <= {"success", "failed"}
+    again = jobs.run_satellite_extract(spark, t, site_table, str(tmp_path / "sat"), str(tmp_path / "ledger"),
+                                       variables=("NDVI", "slope")).collect()
+    assert all(r["status"] in ("skipped", "failed") for r in again)
+    try:
+        jobs.run_satellite_extract(spark, t, site_table, str(tmp_path / "sat"), str(tmp_path / "ledger"),
+                                   variables=("NDVX",))
+        raise AssertionError("unknown variable accepted")
+    except ValueError:
+        pass
