@@ -5,7 +5,8 @@ deduplicates lines within the watermark, groups them into one-day event-time
 windows per sensor and emits each day once the watermark has passed it
 (append mode), so every output row is final.  Lines that arrive after their
 day was closed are dropped by Spark and counted in the query progress
-(``numRowsDroppedByWatermark``).  Progress and state live in the checkpoint
+(``numRowsDroppedByWatermark``); as in Spark generally, a batch filters late
+lines with the watermark reached by the previous batch.  Progress and state live in the checkpoint
 folder, so a restarted query resumes without counting a line twice.
 """
 

@@ -190,3 +190,25 @@ def test_satellite_job_reads_site_tables(spark, sf0001, tmp_path):
         raise AssertionError("unknown variable accepted")
     except ValueError:
         pass
+
+
+def test_stream_counts_lines_after_their_day_closed(spark, tmp_path):
+    from loam.sources.tables import SCHEMAS
+
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    arrival = datetime(2030, 1, 1)
+
+    def deliver(name, rows):
+        # made-up readings: (sensor_id, ts, value)
+        full = [(s, "e", "n", "soil_moisture", ts, v, None, None, arrival) for s, ts, v in rows]
+        spark.createDataFrame(full, SCHEMAS["readings"]).coalesce(1).write.parquet(f"{src}/{name}")
+
+    deliver("a", [(1, datetime(2020, 1, 1, 1), 0.2), (1, datetime(2020, 1, 1, 2), 0.4)])
+    deliver("b", [(1, datetime(2020, 1, 20, 1), 0.3)])
+    # Spark drops a line once the watermark that passed its day has been in force for one batch.
+    deliver("c", [(1, datetime(2020, 1, 21, 1), 0.3)])
+    deliver("d", [(1, datetime(2020, 1, 1, 3), 0.9), (1, datetime(2020, 3, 1, 1), 0.5)])
+    query = start_daily_stream(spark, f"{src}/*", out, ck, watermark="2 days")
+    days = {r["date"].isoformat(): r for r in spark.read.parquet(out).collect()}
+    assert abs(days["2020-01-01"]["mean"] - 0.3) < 1e-12  # the late 0.9 is not folded in
+    assert late_lines_dropped(query) >= 1
