@@ -321,3 +321,16 @@ def coords_simple(file_lines: DataFrame, max_lines: int = 100) -> DataFrame:
         F.col("r.lat").alias("latitude"), F.col("r.lon").alias("longitude"),
         F.lit("simple").alias("source"),
     )
+
+
+def coordinate_audit_summary(audit: DataFrame, sensors: DataFrame, far_m: float = 1000.0) -> DataFrame:
+    """Per network: matched members, how many disagree beyond ``far_m`` metres, swaps, median distance."""
+    nets = sensors.select("sensor_id", "continent", "network")
+    d = F.col("distance_m")
+    return audit.join(nets, "sensor_id").groupBy("continent", "network").agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.count_if(d > far_m).alias("far"),
+        F.count_if(F.col("swapped")).alias("swapped"),
+        F.median(d).alias("median_distance_m"),
+        F.max(d).alias("max_distance_m"),
+    )

@@ -64,3 +64,12 @@ def interpolate_gaps(aligned: DataFrame, keys=(*SITE_KEY, "variable")) -> DataFr
         .otherwise(F.col("_pv") + (F.col("_nv") - F.col("_pv")) * frac)
     )
     return rows.select(*keys, "date", "value", filled.cast("double").alias("filled"))
+
+
+def site_coverage(aligned: DataFrame) -> DataFrame:
+    """Per site and variable: dates in the network's union, dates with a value, and their share (%)."""
+    dated = aligned.where(F.col("date").isNotNull())
+    return dated.groupBy(*SITE_KEY, "variable").agg(
+        F.count(F.lit(1)).alias("union_dates"),
+        F.count("value").alias("valued_dates"),
+    ).withColumn("coverage", F.lit(100.0) * F.col("valued_dates") / F.col("union_dates"))

@@ -124,3 +124,9 @@ def sensor_catalog(spark: SparkSession, root: str) -> DataFrame:
 def coordinate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Recovered against tabulated coordinates: distance and swap check."""
     return catalog.coordinate_audit(resolve_coordinates(spark, root), Tables(spark, root).sensors)
+
+
+def coordinate_audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per network: how far recovered coordinates are from the sensor table, and how many are swapped."""
+    t = Tables(spark, root)
+    return catalog.coordinate_audit_summary(catalog.coordinate_audit(resolve_coordinates(spark, root), t.sensors), t.sensors)

@@ -178,3 +178,8 @@ def ground_satellite_matchup(spark: SparkSession, root: str) -> DataFrame:
     out = ground.join(ndvi, [*SITE_KEY, "date"], "left").join(vv, [*SITE_KEY, "date"], "left")
     out = out.where(F.col("ndvi").isNotNull() | F.col("vv_gamma0").isNotNull())
     return out.join(slope, list(SITE_KEY), "left").select(*SITE_KEY, "date", "ground", "ndvi", "vv_gamma0", "slope")
+
+
+def site_satellite_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and variable, the share of the network's satellite dates that carry a value."""
+    return series.site_coverage(align_dates(spark, root))

@@ -74,6 +74,8 @@ QUERIES = {
     "unpivot_wide": jobs.unpivot_wide,
     "satellite_extract": jobs.satellite_extract,
     "ground_satellite_matchup": satellite.ground_satellite_matchup,
+    "coordinate_audit_summary": catalog.coordinate_audit_summary,
+    "site_satellite_coverage": satellite.site_satellite_coverage,
 }
 ORDERED = {"station_series": ground.station_series}
 
