@@ -1,10 +1,10 @@
 """Daily statistics of soil-moisture sensors.
 
-All statistics of a sensor-day come out of one aggregation over one shuffle:
-readings are hash-partitioned on ``(sensor_id, date)`` once, duplicates are
-removed inside those partitions, and every statistic is computed in the same
-``groupBy``.  A hot sensor spreads over its days, so no task holds more than
-one sensor-day group, whose size is bounded by the logger cadence.
+Two aggregations, each with map-side partial aggregation: the first removes
+repeated deliveries (copies collapse before the shuffle, however many there
+are), the second computes every statistic of a sensor-day in one ``groupBy``.
+A hot sensor spreads over its days, so no task holds more than one sensor-day
+group, whose size is bounded by the logger cadence.
 """
 
 from __future__ import annotations
@@ -36,13 +36,13 @@ def soil_moisture_rows(readings: DataFrame) -> DataFrame:
 
 
 def distinct_readings(rows: DataFrame) -> DataFrame:
-    """Rows equal in ``sensor_id, ts, value`` count once.
+    """Rows equal in ``sensor_id, ts, value`` count once: ``(sensor_id, date, ts, value)``.
 
-    The explicit hash partitioning on ``(sensor_id, date)`` is the only
-    shuffle: it already clusters the duplicate keys (``date`` is a function of
-    ``ts``) and the daily aggregation that follows reuses it.
+    Written as an aggregation so Spark removes copies on the map side before
+    the shuffle: a line delivered a million times costs one row of shuffle
+    per task, and the distinct keys spread over all partitions.
     """
-    return rows.repartition("sensor_id", "date").dropDuplicates(["sensor_id", "date", "ts", "value"])
+    return rows.select("sensor_id", "date", "ts", "value").distinct()
 
 
 def daily_aggregates(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from loam.functions.soil import is_valid
 from loam.operators.attributes import extended_attributes
 from loam.operators.daily import (
     daily_aggregates,
-    distinct_readings,
     members_with_spans,
     network_members,
     soil_moisture_rows,
@@ -19,8 +18,8 @@ from loam.operators.daily import (
 
 def dataset_overview(readings: DataFrame) -> DataFrame:
     """Size and time extent of each network's soil-moisture observations."""
-    rows = soil_moisture_rows(readings)
-    per_network = distinct_readings(rows).groupBy("continent", "network").agg(
+    rows = soil_moisture_rows(readings).select("continent", "network", "sensor_id", "ts", "value").distinct()
+    per_network = rows.groupBy("continent", "network").agg(
         F.countDistinct("sensor_id").alias("sensors"),
         F.count(F.lit(1)).alias("rows"),
         F.min("ts").alias("first_ts"),

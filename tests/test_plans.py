@@ -29,9 +29,14 @@ def test_no_python_evaluation(spark, sf001, query):
         assert node not in plan
 
 
-def test_daily_statistics_shuffle_readings_once(spark, sf001):
+def test_daily_statistics_remove_copies_before_the_shuffle(spark, sf001):
     plan = physical(ground.daily_all_statistics(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 1
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    # Each exchange sits on a partial aggregate (map-side combine), never on the raw scan.
+    for i in exchanges:
+        assert "Aggregate" in lines[i + 1]
 
 
 def test_readings_scan_is_pruned(spark, sf001):
