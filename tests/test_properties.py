@@ -77,3 +77,33 @@ def test_site_aggregate_skips_completed_units(spark, sf001):
     done = read_table(spark, sf001, "completed_units").where("job = 'site_aggregate'").select(
         "continent", "network", "unit")
     assert rows.join(done, ["continent", "network", "unit"], "left_semi").count() == 0
+
+
+def test_validation_numbers_a_hot_group_of_copies(spark, monkeypatch):
+    from datetime import datetime
+
+    from loam.operators import validation
+    from loam.sources.tables import SCHEMAS
+
+    monkeypatch.setattr(validation, "EXPAND_CHUNK", 1000)
+    # made-up deliveries: one line repeated 3,500 times, plus one other line and an unknown sensor
+    hot = spark.range(3500).select(
+        F.lit(1).cast("long").alias("sensor_id"), F.lit("e").alias("continent"), F.lit("n").alias("network"),
+        F.lit("soil_moisture").alias("variable"), F.lit(datetime(2020, 1, 1)).cast("timestamp_ntz").alias("ts"),
+        F.lit(0.25).alias("value"), F.lit(None).cast("string").alias("quality_flag"),
+        F.lit(None).cast("string").alias("provider_flag"), F.lit(datetime(2020, 1, 5)).alias("received_at"),
+    )
+    other = spark.createDataFrame(
+        [(1, "e", "n", "soil_moisture", datetime(2020, 1, 2), 1.5, None, None, datetime(2020, 1, 2)),
+         (9, "e", "n", "soil_moisture", datetime(2020, 1, 2), 0.5, None, None, datetime(2020, 1, 2))],
+        SCHEMAS["readings"],
+    )
+    sensors = spark.createDataFrame([(1, "e", "n", "s", "x", "sm", "p", 1.0, 2.0) + (None,) * 7], SCHEMAS["sensors"])
+    out = validation.readings_validation(hot.unionByName(other), sensors)
+    rows = out.where("value = 0.25").collect()
+    assert sorted(r["occurrence"] for r in rows) == list(range(1, 3501))
+    issues = [r["issue"] for r in rows]
+    assert issues.count("ok") == 1 and issues.count("duplicate") == 3499
+    assert all(r["late"] for r in rows)
+    rest = {r["sensor_id"]: r["issue"] for r in out.where("value <> 0.25").collect()}
+    assert rest == {1: "out_of_range", 9: "unknown_sensor"}
