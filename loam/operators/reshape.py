@@ -8,8 +8,6 @@ rendering per row avoids a driver-side pivot over thousands of dates.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +16,6 @@ from loam.functions.geometry import plain_number, wkt_point
 from loam.operators.attributes import STATIC_COLUMNS, normalized_path
 from loam.sources.export import csv_field
 
-DATE_NAME = re.compile(r"^\d{4}-\d{2}-\d{2}$")
-
-
 def pivot_dates(long: DataFrame, keys, date_col: str = "date", value_col: str = "value") -> DataFrame:
     """Long -> wide DataFrame with one ``yyyy-MM-dd`` column per date, sorted.
 

@@ -240,3 +240,18 @@ def test_plain_number_has_no_exponent(spark, value, text):
 def test_wkt_point_null(spark):
     df = spark.createDataFrame([(None, 1.0)], "lon double, lat double")
     assert df.select(wkt_point(F.col("lon"), F.col("lat"))).first()[0] is None
+
+
+def test_static_attribute_defaults_apply_to_absent_columns_only(spark):
+    from loam.operators.attributes import static_attributes
+
+    # made-up sensor table without network, station and sensor_name columns
+    df = spark.createDataFrame(
+        [(7, "europe", "N/b.stm", 1.0, 2.0, None), (5, "europe", "N/a.stm", 3.0, 4.0, 0.1)],
+        "sensor_id long, continent string, file_path string, latitude double, longitude double, depth_from double",
+    )
+    got = {r["sensor_id"]: r for r in static_attributes(df).collect()}
+    assert got[5]["network"] == "AMMA-CATCH" and got[5]["station"] == "Station_0" and got[7]["sensor_name"] == "Sensor_1"
+    assert got[7]["depth_from"] is None and got[5]["depth_from"] == 0.1 and got[5]["clay_fraction"] is None
+    with pytest.raises(ValueError):
+        static_attributes(df.drop("latitude"))
