@@ -255,3 +255,34 @@ def test_static_attribute_defaults_apply_to_absent_columns_only(spark):
     assert got[7]["depth_from"] is None and got[5]["depth_from"] == 0.1 and got[5]["clay_fraction"] is None
     with pytest.raises(ValueError):
         static_attributes(df.drop("latitude"))
+
+
+def test_legacy_radar_masks_layover_and_shadow(spark):
+    from datetime import timezone
+
+    from loam.functions.geometry import DEM_STEP, PIXEL_STEP
+    from loam.operators.radar import radar_series_legacy
+
+    # made-up site, one descending 10 m scene over it, its pixel, and a steep DEM plane under it
+    lon, lat = 10.0 + PIXEL_STEP / 2, 45.0 + PIXEL_STEP / 2
+    sites_df = spark.createDataFrame([("europe", "N", lon, lat)],
+                                     "continent string, network string, longitude double, latitude double")
+    t0 = datetime(2020, 5, 1, 10, tzinfo=timezone.utc)
+    scenes_df = spark.createDataFrame(
+        [("S1", t0, 9.0, 44.0, 11.0, 46.0, "IW", "DESCENDING", 10, ["VV", "VH"], 1, "p")],
+        SCHEMAS["radar_scenes"],
+    )
+    px, py = int((lon + 180) / PIXEL_STEP), int((lat + 90) / PIXEL_STEP)
+    # stored values are positive here so the decibel conversion has something to keep
+    pixels_df = spark.createDataFrame([("S1", px, py, 100.0, 10.0, 30.0)], SCHEMAS["radar_pixels"])
+    dx, dy = int((lon + 180) / DEM_STEP), int((lat + 90) / DEM_STEP)
+
+    def dem_with(rise_per_cell):
+        rows = [(dx + i, dy + j, rise_per_cell * i) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+        return spark.createDataFrame(rows, "px long, py long, elevation double")
+
+    # slope 45 > theta 30 with aspect 270: |270 - 30| >= 90 so no layover, and slope > theta so no shadow
+    kept = {r["band"]: r["value"] for r in radar_series_legacy(sites_df, scenes_df, pixels_df, dem_with(30.0)).collect()}
+    assert kept == {"VV": 20.0, "VH": 10.0}
+    # a gentle slope (about 5.7 degrees) is in shadow (slope <= theta): nothing survives
+    assert radar_series_legacy(sites_df, scenes_df, pixels_df, dem_with(3.0)).count() == 0
