@@ -43,7 +43,9 @@ def radar_backscatter(
 ) -> DataFrame:
     """Terrain-corrected backscatter per site and dual-polarised wide-swath scene."""
     samples = radar_samples(sites, filter_radar_scenes(scenes), pixels, dem)
-    look = scene_look_direction(angle_grid).select("scene_id", "look_direction")
+    # Only scenes sampled at some site need a look direction: prune the angle grid first.
+    used = angle_grid.join(samples.select("scene_id").distinct(), "scene_id", "left_semi")
+    look = scene_look_direction(used).select("scene_id", "look_direction")
     df = samples.join(look, "scene_id", "left")
     vv0 = db_to_linear(F.col("VV"))
     vh0 = db_to_linear(F.col("VH"))
