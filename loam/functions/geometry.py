@@ -73,3 +73,8 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def day_key(d: Column) -> Column:
+    """A date as its ``yyyy-MM-dd`` column name."""
+    return F.date_format(d, "yyyy-MM-dd")

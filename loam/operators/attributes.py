@@ -95,6 +95,16 @@ def extended_attributes(sensors: DataFrame, metadata: DataFrame) -> DataFrame:
     return sensors.select("sensor_id").join(meta, "sensor_id", "left").select("sensor_id", *out)
 
 
+def metadata_map(metadata: DataFrame) -> DataFrame:
+    """Each sensor's metadata as one ``map<key, val>`` (first line by ``seq`` per key).
+
+    Look values up with ``try_element_at(meta, lit(key))``; repeated lines and
+    keys collapse to their first occurrence.
+    """
+    firsts = metadata.groupBy("sensor_id", "key").agg(F.min_by("val", "seq").alias("val"))
+    return firsts.groupBy("sensor_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "val"))).alias("meta"))
+
+
 def point_geometry(sensors: DataFrame) -> DataFrame:
     """A WKT point per sensor with both coordinates; x = longitude, y = latitude."""
     return sensors.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(

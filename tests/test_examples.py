@@ -286,3 +286,13 @@ def test_legacy_radar_masks_layover_and_shadow(spark):
     assert kept == {"VV": 20.0, "VH": 10.0}
     # a gentle slope (about 5.7 degrees) is in shadow (slope <= theta): nothing survives
     assert radar_series_legacy(sites_df, scenes_df, pixels_df, dem_with(3.0)).count() == 0
+
+
+def test_metadata_map_first_line_wins(spark):
+    from loam.operators.attributes import metadata_map
+
+    # made-up metadata lines, one key repeated
+    md = spark.createDataFrame([(1, 2, "instrument", "B"), (1, 1, "instrument", "A"), (1, 3, "lc_2010", "x")],
+                               SCHEMAS["sensor_metadata"])
+    meta = metadata_map(md).first()["meta"]
+    assert meta == {"instrument": "A", "lc_2010": "x"}

@@ -101,6 +101,8 @@ def test_read_archive_lines_from_zip(spark, tmp_path):
         zf.writestr("Readme.txt", "made up")
     (root / "europe" / "good.zip").write_bytes(buf.getvalue())
     (root / "europe" / "broken.zip").write_bytes(b"not a zip file")
+    found = {r["archive"]: r["continent"] for r in archives.discover_archives(spark, str(root)).collect()}
+    assert found == {"europe/good.zip": "europe", "europe/broken.zip": "europe"}
     lines = archives.read_archive_lines(spark, str(root))
     got = sorted((r["archive"], r["file_path"], r["line_no"], r["line"]) for r in lines.collect())
     assert ("europe/good.zip", "NET/ST/a_sm_1.stm", 0, "Latitude: 1.5\r") in got
