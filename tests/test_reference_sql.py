@@ -89,3 +89,12 @@ def test_ordered_query_matches_reference_sql(spark, duck, sf001, name):
 def test_query_matches_reference_sql(spark, duck, sf001, name):
     n = assert_same_rows(QUERIES[name](spark, sf001), duck, reference_sql(name))
     assert n >= 0
+
+
+@pytest.mark.parametrize("name", ["scan_observations", "first_scene", "optical_series", "readings_validation"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, duck, sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(QUERIES[name](spark, sf001), duck, reference_sql(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
