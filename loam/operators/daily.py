@@ -166,8 +166,9 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     the bytes *before* the explosion and would put a whole dimension table in
     one task.  An explicit partition count is kept as given.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    n = int(setting) if str(setting).isdigit() else df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(n, 1), *cols)
 
 
 def calendar_spine(rows: DataFrame) -> DataFrame:
