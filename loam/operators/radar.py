@@ -13,8 +13,8 @@ from loam.functions.terrain import (
     local_incidence_angle,
     to_db,
 )
-from loam.operators.optical import last_per_date, sample_sites
-from loam.operators.scenes import filter_radar_descending, filter_radar_scenes
+from loam.operators.optical import last_per_date, sample_sites, scene_footprints
+from loam.operators.scenes import filter_radar_descending, filter_radar_scenes, scenes_near_sites
 from loam.operators.sites import SITE_KEY
 from loam.operators.terrain import scene_look_direction, station_terrain
 
@@ -42,9 +42,12 @@ def radar_backscatter(
     sites: DataFrame, scenes: DataFrame, pixels: DataFrame, angle_grid: DataFrame, dem: DataFrame
 ) -> DataFrame:
     """Terrain-corrected backscatter per site and dual-polarised wide-swath scene."""
-    samples = radar_samples(sites, filter_radar_scenes(scenes), pixels, dem)
-    # Only scenes sampled at some site need a look direction: prune the angle grid first.
-    used = angle_grid.join(samples.select("scene_id").distinct(), "scene_id", "left_semi")
+    filtered = filter_radar_scenes(scenes)
+    samples = radar_samples(sites, filtered, pixels, dem)
+    # Only scenes near some site need a look direction: prune the angle grid with the cheap
+    # catalog-level pairing (not the pixel samples, which would be computed twice).
+    near = scenes_near_sites(sites.select("longitude", "latitude").distinct(), scene_footprints(filtered))
+    used = angle_grid.join(near.select("scene_id").distinct(), "scene_id", "left_semi")
     look = scene_look_direction(used).select("scene_id", "look_direction")
     df = samples.join(look, "scene_id", "left")
     vv0 = db_to_linear(F.col("VV"))
