@@ -44,3 +44,13 @@ def test_readings_scan_is_pruned(spark, sf001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "variable" in line][0]
     for unused in ("quality_flag", "provider_flag", "received_at", "continent"):
         assert unused not in scan.split("Batched")[0]
+
+
+def test_only_the_network_boxes_are_a_nested_loop_input(spark, sf001):
+    plan = physical(satellite.scenes_in_bbox(spark, sf001))
+    assert plan.count("BroadcastNestedLoopJoin") == 1
+    # The broadcast (build) side is the right input: the per-network box table, not the scenes.
+    line = [ln for ln in plan.splitlines() if "BroadcastNestedLoopJoin" in ln][0]
+    assert "BuildRight" in line
+    for query in (ground.daily_all_statistics, jobs.daily_extract, jobs.site_rollup, ground.readings_validation):
+        assert "NestedLoopJoin" not in physical(query(spark, sf001))
