@@ -1,0 +1,42 @@
+"""Connected components of a link table by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Return (node, component): each linked node with the smallest node it can reach.
+
+    ``links`` has two long columns, the ends of undirected links.  Each step replaces the links by
+    links to smaller nodes, so that long chains halve and a node with very many links only ever
+    meets the one row that holds its smallest neighbour.  Steps are checkpointed, which keeps plans
+    short and survives lost executors.  Nodes without links to others are not returned.
+    """
+    a, b = links.columns
+    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct().checkpoint()
+    state = _state(edges)
+    while state[0]:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        state, before = _state(edges), state
+        if state == before:
+            break
+    return edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component")).union(
+        edges.select("v", "v").distinct())
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.col("v").cast("decimal(38,0)"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("v", "u"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(least).distinct()
