@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loam.llm.byte_pairs import decode_ids, default_ranks_path, encode_texts, read_ranks
 from loam.llm.languages import identify_languages
 from loam.llm.near_duplicates import near_duplicates
 from loam.llm.text_scores import score_documents
@@ -32,3 +33,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     return identify_languages(_table(spark, folder, "documents"), _remainder(4) != 2)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to, with the multilingual vocabulary."""
+    ranks = read_ranks(default_ranks_path())
+    decoded = decode_ids(encode_texts(_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
