@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loam.llm.byte_pairs import decode_ids, default_ranks_path, encode_texts, read_ranks
 from loam.llm.languages import identify_languages
 from loam.llm.near_duplicates import near_duplicates
+from loam.llm.personal_data import KINDS, find_personal_data
 from loam.llm.text_scores import score_documents
 
 
@@ -43,3 +44,15 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the pattern spans, and all spans as text."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+
+    def written(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')")
+
+    return found.select(
+        "doc_id", *(F.expr(f"cast(size(filter(spans, x -> x.base and x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(written("filter(spans, x -> x.base)").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
