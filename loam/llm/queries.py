@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loam.llm.byte_pairs import decode_ids, default_ranks_path, encode_texts, read_ranks
 from loam.llm.languages import identify_languages
 from loam.llm.near_duplicates import near_duplicates
+from loam.llm.near_vectors import near_vectors
 from loam.llm.personal_data import KINDS, find_personal_data
 from loam.llm.text_scores import score_documents
 
@@ -56,3 +57,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.expr(f"cast(size(filter(spans, x -> x.base and x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(written("filter(spans, x -> x.base)").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings of the same label at a cosine of 0.93 or more."""
+    return near_vectors(_table(spark, folder, "embeddings"))
