@@ -65,11 +65,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit codes of all words in order (A-Z lower-cased), and the number of words before each row (length rows + 1)."""
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit codes of all words in order (A-Z lower-cased), and the number of words before each row (length rows + 1).
+
+    ``separators`` tells for each byte value whether it parts words.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_IS_SPACE[data]
+    inside = ~separators[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins = inside.copy()

@@ -10,6 +10,7 @@ from loam.llm.languages import identify_languages
 from loam.llm.near_duplicates import near_duplicates
 from loam.llm.near_vectors import near_vectors
 from loam.llm.personal_data import KINDS, find_personal_data
+from loam.llm.quality import score_quality
 from loam.llm.text_scores import score_documents
 
 
@@ -62,3 +63,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links between embeddings of the same label at a cosine of 0.93 or more."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned without labels."""
+    return score_quality(_table(spark, folder, "documents"))
