@@ -111,3 +111,38 @@ def shingles(codes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
             sets.append(np.zeros(0, np.uint64))
     sizes = np.array([len(x) for x in sets], np.int64)
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.concatenate([[0], np.cumsum(sizes)])
+
+
+class HashIndex:
+    """Places of distinct positive numbers, found for whole arrays at once (open addressing)."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = max(4, int(np.ceil(np.log2(len(keys) + 1))) + 1)
+        self.shift, size = np.uint64(64 - bits), 1 << bits
+        self.keys, self.places = np.zeros(size, np.uint64), np.full(size, -1, np.int32)
+        waiting, slot = np.arange(len(keys)), self._slots(keys)
+        while len(waiting):
+            free = np.flatnonzero(self.keys[slot] == 0)
+            self.keys[slot[free]] = keys[waiting[free]]  # the last of several wins
+            won = self.keys[slot] == keys[waiting]
+            self.places[slot[won]] = waiting[won]
+            waiting, slot = waiting[~won], (slot[~won] + 1) % size
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each number among the keys, or -1."""
+        slot = self._slots(wanted)
+        key = self.keys[slot]
+        places = np.where(key == wanted, self.places[slot], np.int32(-1))
+        probing = np.flatnonzero((key != wanted) & (key != 0))
+        slot = slot[probing]
+        while len(probing):
+            slot = (slot + 1) % len(self.keys)
+            key = self.keys[slot]
+            same = key == wanted[probing]
+            places[probing[same]] = self.places[slot[same]]
+            going = ~same & (key != 0)
+            probing, slot = probing[going], slot[going]
+        return places

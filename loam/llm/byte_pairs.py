@@ -18,13 +18,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loam.llm.blocks import HashIndex
+
 #: How the vocabulary expects texts to be cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 1 << 23
 #: Longer pieces are merged one by one with a heap, as the rounds of a matrix grow with the length.
 LONGEST_ROW = 256
 _NONE = np.int32(2**31 - 1)
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,35 +46,13 @@ class Vocabulary:
                 a, b = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if a is not None and b is not None:
                     pairs[a << 32 | b] = i
-        keys = np.fromiter(pairs, np.uint64, len(pairs)) + np.uint64(1)
-        merged = np.fromiter(pairs.values(), np.int32, len(pairs))
-        bits = int(np.ceil(np.log2(len(pairs) + 1))) + 2
-        self.shift = np.uint64(64 - bits)
-        self.keys, self.merged = np.zeros(1 << bits, np.uint64), np.full(1 << bits, _NONE)
-        waiting, slot = np.arange(len(keys)), (keys * _SPREAD >> self.shift).astype(np.int64)
-        while len(waiting):
-            free = np.flatnonzero(self.keys[slot] == 0)
-            self.keys[slot[free]] = keys[waiting[free]]
-            won = self.keys[slot] == keys[waiting]
-            self.merged[slot[won]] = merged[waiting[won]]
-            waiting, slot = waiting[~won], (slot[~won] + 1) % len(self.keys)
+        self.index = HashIndex(np.fromiter(pairs, np.uint64, len(pairs)) + np.uint64(1))
+        self.merged = np.append(np.fromiter(pairs.values(), np.int32, len(pairs)), _NONE)
 
     def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Rank of each pair of ids, which is also the id that replaces it; the largest number where none does."""
-        known = (a >= 0) & (b >= 0)
-        keys = (a.astype(np.int64) << 32 | b).astype(np.uint64) + np.uint64(1)
-        slot = (keys * _SPREAD >> self.shift).astype(np.int64)
-        found = self.keys[slot]
-        rank = np.where(known & (found == keys), self.merged[slot], _NONE)
-        probing = np.flatnonzero((known & (found != keys) & (found != 0)).ravel())
-        slot, keys, flat = slot.ravel(), keys.ravel(), rank.ravel()
-        while len(probing):
-            slot[probing] = (slot[probing] + 1) % len(self.keys)
-            found = self.keys[slot[probing]]
-            same = found == keys[probing]
-            flat[probing[same]] = self.merged[slot[probing[same]]]
-            probing = probing[~same & (found != 0)]
-        return flat.reshape(rank.shape)
+        keys = np.where((a >= 0) & (b >= 0), (a.astype(np.int64) << 32 | b) + 1, 0).astype(np.uint64)
+        return self.merged[self.index.find(keys.ravel())].reshape(keys.shape)
 
     def encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, one after the other, and their bounds."""

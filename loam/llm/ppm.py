@@ -21,13 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loam.llm.blocks import HashIndex
+
 LONGEST = 6
 MARK = 255
 #: Capital letters A-Z as small ones; the zero byte, which fills up short histories, as a blank.
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[0] = 32
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,42 +161,19 @@ class Scorer:
         self.ending = np.stack([f[0] for f in figures], axis=1).astype(np.float32)
         self.context = np.stack([f[1] for f in figures], axis=1).astype(np.float32)
         self.both = self.ending + self.context
-        bits = max(4, int(np.ceil(np.log2(len(strings) + 1))) + 1)
-        self.shift, size = np.uint64(64 - bits), 1 << bits
-        self.keys, self.places = np.zeros(size, np.uint64), np.full(size, len(strings), np.int32)
-        waiting, slot = np.arange(len(strings)), (strings * _SPREAD >> self.shift).astype(np.int64)
-        while len(waiting):
-            free = np.flatnonzero(self.keys[slot] == 0)
-            self.keys[slot[free]] = strings[waiting[free]]  # the last of several wins
-            won = self.keys[slot] == strings[waiting]
-            self.places[slot[won]] = waiting[won]
-            waiting, slot = waiting[~won], (slot[~won] + 1) % size
+        self.index = HashIndex(strings)
 
     def _look_up(self, text: np.ndarray) -> np.ndarray:
-        """The place of the longest known string that ends in each byte."""
+        """The place of the longest known string that ends in each byte; the last place where there is none."""
         strings = strings_ending_at(text) >> np.uint64(8 * (8 - LONGEST))
-        at = np.full(len(text), len(self.both) - 1, np.int32)
-        rest = None
-        for _ in range(LONGEST):
-            slot = (strings * _SPREAD >> self.shift).astype(np.int64)
-            key = self.keys[slot]
-            hit = key == strings
-            where = np.flatnonzero(hit)
-            at[where if rest is None else rest[where]] = self.places[slot[where]]
-            probing = np.flatnonzero(~hit & (key != 0))
-            while len(probing):
-                slot[probing] = (slot[probing] + 1) % len(self.keys)
-                key = self.keys[slot[probing]]
-                same = key == strings[probing]
-                found = probing[same]
-                hit[found] = True
-                at[found if rest is None else rest[found]] = self.places[slot[found]]
-                probing = probing[~same & (key != 0)]
-            missed = np.flatnonzero(~hit)
-            if not len(missed):
-                break
-            rest = missed if rest is None else rest[missed]
-            strings = strings[missed] >> np.uint64(8)
+        at = self.index.find(strings)
+        missed = np.flatnonzero(at < 0)
+        strings = strings[missed]
+        for _ in range(LONGEST - 1):
+            strings = strings >> np.uint64(8)
+            found = self.index.find(strings)
+            at[missed] = found
+            strings, missed = strings[found < 0], missed[found < 0]
         return at
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.llm.byte_pairs import decode_ids, default_ranks_path, encode_texts, read_ranks
+from loam.llm.decontamination import find_benchmark_items
 from loam.llm.languages import identify_languages
 from loam.llm.near_duplicates import near_duplicates
 from loam.llm.near_vectors import near_vectors
@@ -68,3 +69,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned without labels."""
     return score_quality(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
