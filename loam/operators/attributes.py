@@ -59,7 +59,7 @@ def static_attributes(sensors: DataFrame, default_network: str = DEFAULT_NETWORK
             raise ValueError(f"sensor table has no {required} column")
     df = sensors
     if "station" not in cols or "sensor_name" not in cols:
-        part = ["continent"] if "continent" in cols else []
+        part = [c for c in ("continent", "network") if c in cols]
         order = [normalized_path(F.col("file_path"))] if "file_path" in cols else []
         w = Window.partitionBy(*part).orderBy(*order, "sensor_id")
         df = df.withColumn("_position", F.row_number().over(w) - 1)

@@ -265,11 +265,10 @@ def _first_in_range_pair(nums):
     return F.when(F.size(nums) >= 2, F.get(ok, 0))
 
 
-def coords_simple(file_lines: DataFrame, max_lines: int = 100) -> DataFrame:
+def coords_simple(file_lines: DataFrame) -> DataFrame:
     """The earlier, looser coordinate heuristic, kept as an option beside ``resolve_coordinates``.
 
-    It walks a member's first lines in order with a ``(lat, lon)`` state (a
-    bounded ``aggregate`` over at most ``max_lines`` lines): on a line naming
+    It walks all of a member's lines in order with a ``(lat, lon)`` state: on a line naming
     lat/lon each number fills the first free slot it fits; otherwise the first
     in-range adjacent pair fills both slots when both are free.  If the walk
     ends incomplete, the last ``#`` line mentioning a station or location with
@@ -277,15 +276,23 @@ def coords_simple(file_lines: DataFrame, max_lines: int = 100) -> DataFrame:
     """
     from loam.functions.coordinates import numbers_in
 
-    lines = member_lines(file_lines).where(F.col("line_no") < max_lines)
+    lines = member_lines(file_lines)
     raw = F.coalesce(F.col("line"), F.lit(""))
     low_raw = F.lower(raw)
     fallback_line = raw.startswith("#") & (low_raw.contains("station") | low_raw.contains("location"))
     fb_pair = F.when(fallback_line, _first_in_range_pair(numbers_in(raw, SIMPLE_FALLBACK_NUM)))
-    grouped = lines.select(*MEMBER_KEY, "file_path", "line_no", raw.alias("raw"), fb_pair.alias("fb")).groupBy(
-        *MEMBER_KEY, "file_path"
-    ).agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "raw"))).alias("ls"),
+    # Only lines that name lat/lon can change the state more than once; of all other lines the first
+    # with an in-range pair decides.  So a data file of any length leaves a few lines to walk.
+    text = strip_ws(raw)
+    named = (F.lower(text).contains("lat") | F.lower(text).contains("lon")) & ~text.startswith("#")
+    paired = ~named & ~text.startswith("#") & _first_in_range_pair(numbers_in(text, SIMPLE_PAIR_NUM)).isNotNull()
+    line = F.struct("line_no", "raw")
+    grouped = lines.select(
+        *MEMBER_KEY, "file_path", "line_no", raw.alias("raw"), fb_pair.alias("fb"), named.alias("named"), paired.alias("paired")
+    ).groupBy(*MEMBER_KEY, "file_path").agg(
+        F.sort_array(F.concat(
+            F.collect_list(F.when(F.col("named"), line)),
+            F.array_compact(F.array(F.min(F.when(F.col("paired"), line)))))).alias("ls"),
         F.max_by("fb", F.when(F.col("fb").isNotNull(), F.col("line_no"))).alias("fallback"),
     )
     null_d = F.lit(None).cast("double")

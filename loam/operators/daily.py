@@ -125,16 +125,19 @@ def approx_daily_median(readings: DataFrame, accuracy: int = 10_000) -> DataFram
     return daily.select("sensor_id", "date", mask_invalid(F.col("median_raw")).alias("median_approx"), "n")
 
 
-def network_members(rows: DataFrame) -> DataFrame:
+def network_members(rows: DataFrame, sensors: DataFrame | None = None) -> DataFrame:
     """``(continent, network, sensor_id)`` with the sensor's first and last date in that network.
 
+    With ``sensors``, a sensor belongs to the one network of its row there, whatever its readings
+    name, and sensors without a row are left out.  Without, the readings' networks count.
+
     A cheap pass: partial aggregation on the map side leaves one row per
     sensor and task before the (tiny) shuffle, so spans and membership never
     move the readings themselves.
     """
-    return rows.groupBy("continent", "network", "sensor_id").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    )
+    key = ["continent", "network", "sensor_id"] if sensors is None else ["sensor_id"]
+    members = rows.groupBy(*key).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    return members if sensors is None else members.join(sensors.select("sensor_id", "continent", "network"), "sensor_id")
 
 
 def network_spans(members: DataFrame) -> DataFrame:
@@ -171,15 +174,16 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(max(n, 1), *cols)
 
 
-def calendar_spine(rows: DataFrame) -> DataFrame:
+def calendar_spine(rows: DataFrame, sensors: DataFrame | None = None) -> DataFrame:
     """Every sensor on every day of its network's observed span (``sequence`` + ``explode``)."""
-    members = spread(members_with_spans(network_members(rows)), "sensor_id")
+    members = spread(members_with_spans(network_members(rows, sensors)), "sensor_id")
     return members.select(
         "continent", "network", "sensor_id", F.explode(F.sequence("net_first", "net_last")).alias("date")
     )
 
 
-def daily_on_spine(readings: DataFrame, statistics=("mean",), masked: bool = True) -> DataFrame:
+def daily_on_spine(readings: DataFrame, statistics=("mean",), masked: bool = True,
+                   sensors: DataFrame | None = None) -> DataFrame:
     """Daily statistics on every day of each sensor's network span (NULL on empty days).
 
     One full shuffle of the readings (the daily aggregation) plus one cheap
@@ -189,7 +193,7 @@ def daily_on_spine(readings: DataFrame, statistics=("mean",), masked: bool = Tru
     rows = soil_moisture_rows(readings)
     daily = daily_aggregates(rows)
     values = masked_daily(daily, statistics) if masked else daily.select("sensor_id", "date", *statistics)
-    return calendar_spine(rows).join(values, ["sensor_id", "date"], "left").select(
+    return calendar_spine(rows, sensors).join(values, ["sensor_id", "date"], "left").select(
         "continent", "network", "sensor_id", "date", *statistics
     )
 

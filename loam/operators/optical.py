@@ -38,20 +38,25 @@ def scene_footprints(scenes: DataFrame) -> DataFrame:
     return scenes.select("scene_id", "time_start", "min_lon", "min_lat", "max_lon", "max_lat")
 
 
-def sample_sites(sites: DataFrame, scenes: DataFrame, values: DataFrame) -> DataFrame:
+def sample_sites(sites: DataFrame, scenes: DataFrame, pixels: DataFrame, values) -> DataFrame:
     """Values of each nearby scene at the pixel under each site, with the UTC date.
 
+    ``values`` turns pixel rows into values.  It gets only the pixels under sites, so repeated rows
+    are looked for among those and not in the whole pixel table.
+
     Pairs come from the grid join; pixels are then matched on the equi-key
     ``(scene_id, px, py)``, so the large pixel table is never scanned per site.
     """
     pairs = scenes_near_sites(site_cells(sites), scene_footprints(scenes))
     pairs = pairs.drop("min_lon", "min_lat", "max_lon", "max_lat")
-    return pairs.join(values, ["scene_id", "px", "py"]).withColumn("date", utc_date(F.col("time_start")))
+    cell = ["scene_id", "px", "py"]
+    sampled = values(pixels.join(pairs.select(*cell).distinct(), cell, "left_semi"))
+    return pairs.join(sampled, cell).withColumn("date", utc_date(F.col("time_start")))
 
 
 def sample_at_points(sites: DataFrame, scenes: DataFrame, pixels: DataFrame) -> DataFrame:
     """Optical values at every site for every scene near it (no cloud-cover filter)."""
-    sampled = sample_sites(sites.select(*SITE_KEY), scenes.dropDuplicates(["scene_id"]), optical_pixel_values(pixels))
+    sampled = sample_sites(sites.select(*SITE_KEY), scenes.dropDuplicates(["scene_id"]), pixels, optical_pixel_values)
     return sampled.select(
         *SITE_KEY, "scene_id", "time_start", "date", *INDICES, "B4", "B8",
     )
@@ -75,8 +80,7 @@ def optical_series(sites: DataFrame, scenes: DataFrame, pixels: DataFrame, varia
     unknown = set(variables) - set(OPTICAL_VARIABLES)
     if unknown:
         raise ValueError(f"unknown optical variables: {sorted(unknown)}")
-    sampled = sample_sites(sites.select(*SITE_KEY, "station"), filter_optical_scenes(scenes),
-                           optical_pixel_values(pixels))
+    sampled = sample_sites(sites.select(*SITE_KEY, "station"), filter_optical_scenes(scenes), pixels, optical_pixel_values)
     sampled = sampled.select(*SITE_KEY, "station", "date", "time_start", "scene_id",
                              *[F.col(v).cast("double").alias(v) for v in variables])
     return last_per_date(sampled, [*SITE_KEY, "station"], variables).select(

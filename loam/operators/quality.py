@@ -50,7 +50,7 @@ def sensor_summary(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     rows = soil_moisture_rows(readings)
     daily = daily_aggregates(rows)
-    members = members_with_spans(network_members(rows))
+    members = members_with_spans(network_members(rows, sensors))
     # Each (network, sensor) of the spine sees the sensor's daily means inside the network's span.
     per_day = members.join(daily.select("sensor_id", "date", "mean"), "sensor_id").where(
         F.col("date").between(F.col("net_first"), F.col("net_last"))
@@ -66,8 +66,8 @@ def sensor_summary(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         F.min("mean").alias("original_range_min"),
         F.max("mean").alias("original_range_max"),
     )
-    attrs = sensors.select("sensor_id", "continent", "network", "station", "sensor_name", "latitude", "longitude")
-    out = per_sensor.join(attrs, ["sensor_id", "continent", "network"])
+    attrs = sensors.select("sensor_id", "station", "sensor_name", "latitude", "longitude")
+    out = per_sensor.join(attrs, "sensor_id")
     return out.select(
         "sensor_id", "continent", "network", "station", "sensor_name", "latitude", "longitude",
         "sm_mean", "sm_std", "sm_min", "sm_max", "sm_median", "data_count",

@@ -35,7 +35,7 @@ def radar_pixel_values(pixels: DataFrame) -> DataFrame:
 def radar_samples(sites: DataFrame, scenes: DataFrame, pixels: DataFrame, dem: DataFrame) -> DataFrame:
     """Radar pixel under each site for each given scene, with the site's slope and aspect."""
     with_terrain = station_terrain(sites, dem)
-    return sample_sites(with_terrain, scenes, radar_pixel_values(pixels))
+    return sample_sites(with_terrain, scenes, pixels, radar_pixel_values)
 
 
 def radar_backscatter(

@@ -124,17 +124,21 @@ def scenes_near_sites(
     reach = F.least(F.greatest(F.abs("min_lat"), F.abs("max_lat")) + F.lit(dlat), F.lit(90.0))
     cos_reach = F.cos(F.radians(reach))
     dlon = F.when(cos_reach > F.lit(1e-9), F.least(F.lit(dlat) / cos_reach, F.lit(360.0))).otherwise(F.lit(360.0))
+    around = round(360 / cell_deg)  # cells in a circle of latitude: the last one is the first one's neighbour
+    columns = F.sequence(_cell(F.col("min_lon") - dlon, 180.0, cell_deg), _cell(F.col("max_lon") + dlon, 180.0, cell_deg))
     cells = scenes.withColumn(
-        "_cx", F.explode(F.sequence(_cell(F.col("min_lon") - dlon, 180.0, cell_deg),
-                                    _cell(F.col("max_lon") + dlon, 180.0, cell_deg)))
+        "_cx", F.explode(F.array_distinct(F.transform(columns, lambda x: F.pmod(x, F.lit(around)))))
     ).withColumn(
         "_cy", F.explode(F.sequence(_cell(F.col("min_lat") - F.lit(dlat), 90.0, cell_deg),
                                     _cell(F.col("max_lat") + F.lit(dlat), 90.0, cell_deg)))
     )
-    located = sites.withColumn("_cx", _cell(F.col("longitude"), 180.0, cell_deg)).withColumn(
+    located = sites.withColumn("_cx", F.pmod(_cell(F.col("longitude"), 180.0, cell_deg), F.lit(around))).withColumn(
         "_cy", _cell(F.col("latitude"), 90.0, cell_deg)
     )
-    lat, lon = F.col("latitude"), F.col("longitude")
+    # The site's longitude as seen from the footprint, so that 179.99 is next to -180.
+    middle = (F.col("min_lon") + F.col("max_lon")) / 2
+    turn = F.when(F.abs(F.col("longitude") - middle) > 180, F.lit(360.0) * F.signum(middle - F.col("longitude"))).otherwise(0.0)
+    lat, lon = F.col("latitude"), F.col("longitude") + turn
     near_lat = F.least(F.greatest(lat, F.col("min_lat")), F.col("max_lat"))
     near_lon = F.least(F.greatest(lon, F.col("min_lon")), F.col("max_lon"))
     inside = lat.between(F.col("min_lat"), F.col("max_lat")) & lon.between(F.col("min_lon"), F.col("max_lon"))

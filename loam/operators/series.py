@@ -48,13 +48,14 @@ def interpolate_gaps(aligned: DataFrame, keys=(*SITE_KEY, "variable")) -> DataFr
     rows = rows.withColumn("_rn", F.row_number().over(w))
     present_rn = F.when(F.col("value").isNotNull(), F.col("_rn"))
     back = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fwd = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # The next present value is the last one seen in descending order, so both frames only ever grow.
+    ahead = Window.partitionBy(*keys).orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select(
         "*",
         F.last("value", ignorenulls=True).over(back).alias("_pv"),
         F.last(present_rn, ignorenulls=True).over(back).alias("_pr"),
-        F.first("value", ignorenulls=True).over(fwd).alias("_nv"),
-        F.first(present_rn, ignorenulls=True).over(fwd).alias("_nr"),
+        F.last("value", ignorenulls=True).over(ahead).alias("_nv"),
+        F.last(present_rn, ignorenulls=True).over(ahead).alias("_nr"),
     )
     frac = (F.col("_rn") - F.col("_pr")) / (F.col("_nr") - F.col("_pr"))
     filled = (

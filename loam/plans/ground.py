@@ -129,5 +129,4 @@ def readings_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def spine_values(readings: DataFrame, sensors: DataFrame, statistics=daily.EXTRACT_STATISTICS) -> DataFrame:
     """Masked daily statistics (wide) on the network calendar, for sensors known to the sensor table."""
-    known = readings.join(sensors.select("sensor_id"), "sensor_id", "left_semi")
-    return daily.daily_on_spine(known, statistics, masked=True)
+    return daily.daily_on_spine(readings, statistics, masked=True, sensors=sensors)

@@ -12,11 +12,12 @@ current, and rerunning a finished merge finds no new lines and changes nothing.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from loam.operators import daily
 from loam.session import scratch_path
@@ -41,7 +42,7 @@ class DailyTable:
         try:
             rows = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/_state").orderBy(
                 F.desc("written_at")).limit(1).collect()
-        except Exception:  # no state yet: the table has never been written
+        except AnalysisException:  # no state yet: the table has never been written
             return None
         return rows[0] if rows else None
 
@@ -59,27 +60,27 @@ class DailyTable:
         )
         state.write.mode("append").parquet(f"{self.path}/_state")
 
-    def initialize(self, readings: DataFrame) -> None:
-        """Write the first version from every line already received."""
-        hw = readings.agg(F.max("received_at")).first()[0]
-        self._commit(daily.daily_all_statistics(readings), hw)
+    def initialize(self, readings: DataFrame, cutoff: datetime) -> None:
+        """Write the first version from the lines received before ``cutoff``, where the next merge starts."""
+        self._commit(daily.daily_all_statistics(readings.where(F.col("received_at") < F.lit(cutoff))), cutoff)
 
     def merge(self, all_readings: DataFrame) -> int:
-        """Fold in lines received after the high-water mark; returns the number of new lines."""
+        """Fold in lines received at or after the mark; returns their number.  The mark moves past the latest of them."""
         state = self._state()
         if state is None:
             raise RuntimeError("initialize the table before merging")
-        new = all_readings.where(F.col("received_at") > F.lit(state["high_water"]))
+        new = all_readings.where(F.col("received_at") >= F.lit(state["high_water"]))
         stats = new.agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("hw")).first()
         if stats["n"] == 0:
             return 0
         touched = daily.soil_moisture_rows(new).select(*KEY).distinct()
         # Every line of a touched sensor-day up to the new mark, whenever it arrived.
-        upto = all_readings.where(F.col("received_at") <= F.lit(stats["hw"]))
+        mark = stats["hw"] + timedelta(microseconds=1)
+        upto = all_readings.where(F.col("received_at") < F.lit(mark))
         lines = upto.withColumn("date", F.to_date("ts")).join(touched, list(KEY), "left_semi").drop("date")
         recomputed = daily.daily_all_statistics(lines)
         kept = self.read().join(touched, list(KEY), "left_anti")
-        self._commit(kept.unionByName(recomputed), stats["hw"])
+        self._commit(kept.unionByName(recomputed), mark)
         return int(stats["n"])
 
 
@@ -93,6 +94,6 @@ def incremental_daily_merge(spark: SparkSession, root: str, cutoff: datetime | N
     cutoff = cutoff or datetime(2021, 1, 1, tzinfo=timezone.utc)
     readings = Tables(spark, root).readings
     table = DailyTable(spark, scratch_path(spark, "incremental_daily"))
-    table.initialize(readings.where(F.col("received_at") < F.lit(cutoff)))
+    table.initialize(readings, cutoff)
     table.merge(readings)
     return table.read()

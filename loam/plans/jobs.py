@@ -127,21 +127,15 @@ def run_daily_extract(spark: SparkSession, readings: DataFrame, sensors: DataFra
     else:
         export.export(rows.drop("geometry"), out_path, file_format, unit_cols, ("sensor_id", "date"))
     written = _written_units(spark, out_path, file_format, unit_cols).withColumnRenamed("statistic", "unit")
-    wanted = daily_units(readings.select("continent", "network").distinct(), statistics)
+    wanted = daily_units(sensors.select("continent", "network").distinct(), statistics)
     status = ledger.unit_status(wanted, done, written, DAILY_JOB, overwrite)
     return _record(spark, status, out_path, ledger_path)
 
 
 def _written_units(spark: SparkSession, path: str, file_format: str, unit_cols) -> DataFrame:
     """Units present in a written output, read from its partition folders."""
-    fmt = file_format.lower()
     try:
-        if fmt == "csv":
-            df = spark.read.option("header", "true").csv(path)
-        elif fmt == "geojson":
-            df = spark.read.text(path)
-        else:
-            df = spark.read.parquet(path)
+        df = export.read_output(spark, path, file_format)
     except AnalysisException:
         # Nothing was written (every unit skipped or empty): no data files to read.
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in unit_cols))
@@ -190,7 +184,7 @@ def run_site_aggregate(spark: SparkSession, readings: DataFrame, sensors: DataFr
     )
     stats = daily.EXTRACT_STATISTICS
     units = [f"{s}/agg_{a}" for s in stats for a in SITE_AGGREGATES]
-    nets = readings.select("continent", "network").distinct()
+    nets = sensors.select("continent", "network").distinct()
     wanted = nets.select("continent", "network", F.explode(F.array(*[F.lit(u) for u in units])).alias("unit"))
     status = ledger.unit_status(wanted, done, written, SITE_JOB, overwrite)
     return _record(spark, status, out_path, ledger_path)
@@ -198,11 +192,7 @@ def run_site_aggregate(spark: SparkSession, readings: DataFrame, sensors: DataFr
 
 def read_site_tables(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """The site list (site key and station) from the written ``mean/agg_mean`` site tables."""
-    fmt = file_format.lower()
-    if fmt == "csv":
-        df = spark.read.option("header", "true").csv(path)
-    else:
-        df = spark.read.parquet(path)
+    df = export.read_output(spark, path, file_format)
     df = df.where((F.col("statistic") == "mean") & (F.col("aggregate") == "mean"))
     return df.select(
         "continent", "network", F.col("longitude").cast("double"), F.col("latitude").cast("double"), "station"

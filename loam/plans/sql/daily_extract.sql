@@ -1,8 +1,8 @@
 -- Masked daily statistics of known sensors on their network calendar, minus units in the ledger.
 WITH sm AS (
-    SELECT DISTINCT r.continent, r.network, r.sensor_id, r.ts,
+    SELECT DISTINCT s.continent, s.network, r.sensor_id, r.ts,
            CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS value
-    FROM readings r SEMI JOIN sensors s ON s.sensor_id = r.sensor_id
+    FROM readings r JOIN sensors s ON s.sensor_id = r.sensor_id
     WHERE replace(lower(trim(r.variable)), ' ', '_') = 'soil_moisture'
 ), spans AS (
     SELECT continent, network, min(CAST(ts AS DATE)) AS d0, max(CAST(ts AS DATE)) AS d1 FROM sm GROUP BY 1, 2

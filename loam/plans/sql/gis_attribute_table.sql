@@ -1,10 +1,10 @@
 -- The sensor summary with ten-character GIS column names and a WKT point.
 WITH summary AS (
 WITH sm AS (
-    SELECT DISTINCT continent, network, sensor_id, ts,
-           CASE WHEN isnan(value) THEN NULL ELSE value END AS value
-    FROM readings
-    WHERE replace(lower(trim(variable)), ' ', '_') = 'soil_moisture'
+    SELECT DISTINCT s.continent, s.network, r.sensor_id, r.ts,
+           CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS value
+    FROM readings r JOIN sensors s ON s.sensor_id = r.sensor_id
+    WHERE replace(lower(trim(r.variable)), ' ', '_') = 'soil_moisture'
 ), spans AS (
     SELECT continent, network, min(CAST(ts AS DATE)) AS d0, max(CAST(ts AS DATE)) AS d1,
            CAST(max(CAST(ts AS DATE)) - min(CAST(ts AS DATE)) + 1 AS BIGINT) AS span_days

@@ -1,10 +1,11 @@
 -- One overview row over the sensor summary joined to the sensors' elevation and depths.
 WITH sm AS (
-    SELECT DISTINCT continent, network, sensor_id FROM readings
-    WHERE replace(lower(trim(variable)), ' ', '_') = 'soil_moisture'
+    SELECT DISTINCT s.continent, s.network, r.sensor_id FROM readings r JOIN sensors s ON s.sensor_id = r.sensor_id
+    WHERE replace(lower(trim(r.variable)), ' ', '_') = 'soil_moisture'
 ), spans AS (
-    SELECT continent, network, min(CAST(ts AS DATE)) AS d0, max(CAST(ts AS DATE)) AS d1 FROM readings
-    WHERE replace(lower(trim(variable)), ' ', '_') = 'soil_moisture' GROUP BY 1, 2
+    SELECT s.continent, s.network, min(CAST(ts AS DATE)) AS d0, max(CAST(ts AS DATE)) AS d1
+    FROM readings r JOIN sensors s ON s.sensor_id = r.sensor_id
+    WHERE replace(lower(trim(r.variable)), ' ', '_') = 'soil_moisture' GROUP BY 1, 2
 ), daily AS (
     SELECT sensor_id, CAST(ts AS DATE) AS date, avg(CASE WHEN isnan(value) THEN NULL ELSE value END) AS mean
     FROM (SELECT DISTINCT sensor_id, ts, value FROM readings

@@ -3,7 +3,7 @@ WITH ml AS (
     SELECT archive, file_path, line_no, trim(coalesce(line, ''), E' \t\r\n') AS t FROM file_lines
     WHERE NOT is_dir AND lower(file_path) LIKE '%.stm' AND line_no >= 1
 ), tok AS (
-    SELECT archive, file_path, line_no, regexp_split_to_array(t, '[,\s]+') AS k FROM ml
+    SELECT archive, file_path, line_no, regexp_split_to_array(t, '\s*,\s*|\s+') AS k FROM ml
     WHERE t <> '' AND NOT starts_with(t, '#')
 )
 SELECT archive, file_path, line_no,

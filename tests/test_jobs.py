@@ -109,6 +109,8 @@ def test_read_archive_lines_from_zip(spark, tmp_path):
     assert ("europe/good.zip", "NET/ST/a_sm_1.stm", 2, "2020/01/01 00:00 0.1 G M") in got
     assert ("europe/good.zip", "NET/", 0, None) in got
     assert not [g for g in got if "broken" in g[0]]
+    problems = archives.archive_problems(spark, str(root)).collect()
+    assert [(p["archive"], p["file_path"]) for p in problems] == [("europe/broken.zip", None)] and problems[0]["problem"]
     obs, rejects = archives.scan_observations(lines)
     r = obs.first()
     assert r["value"] == 0.1 and r["ts"] == datetime(2020, 1, 1) and r["quality_flag"] == "G"
@@ -143,7 +145,7 @@ def test_incremental_merge_equals_batch(spark, sf0001, tmp_path):
     readings = read_table(spark, sf0001, "readings")
     cutoff = datetime(2021, 1, 1, tzinfo=timezone.utc)
     table = DailyTable(spark, str(tmp_path / "inc"))
-    table.initialize(readings.where(F.col("received_at") < F.lit(cutoff)))
+    table.initialize(readings, cutoff)
     assert table.merge(readings) > 0
     assert table.merge(readings) == 0  # rerun: nothing new, nothing changes
     merged = table.read()
