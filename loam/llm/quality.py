@@ -85,19 +85,18 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     """Expectation-maximisation for labellers that err independently.
 
     Returns the chance that each pattern means a good text, and for each labeller the chances of its votes
-    (none, good, bad) on bad and on good texts.  EXPECTED_VOTES count as half as many texts again, so that
+    (none, good, bad) on bad and on good texts.  It starts from EXPECTED_VOTES, which also count as half as many texts again, so that
     texts which are bad in one way only don't pass for a kind of good ones.
     """
     votes = patterns[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
-    good = (0.5 + (votes == 1).sum(axis=1)) / (1 + (votes > 0).sum(axis=1) + 2 * (votes == 2).sum(axis=1))
-    beforehand = 0.5 * counts.sum()
+    prior, chance, beforehand = np.full(2, 0.5), np.repeat(EXPECTED_VOTES[:, None], len(LABELLERS), axis=1), 0.5 * counts.sum()
     for _ in range(rounds):
+        logs = np.log(prior)[:, None] + np.log(chance)[:, np.arange(len(LABELLERS)), votes].sum(axis=2)
+        good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
         weight = np.stack([1 - good, good]) * counts
         prior = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
         chance = np.stack([(weight @ (votes == v) + EXPECTED_VOTES[:, v, None] * beforehand)
                            / (weight.sum(axis=1, keepdims=True) + beforehand) for v in range(3)], axis=2)
-        logs = np.log(prior)[:, None] + np.log(chance)[:, np.arange(len(LABELLERS)), votes].sum(axis=2)
-        good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
     return good, chance
 
 
