@@ -22,7 +22,9 @@ from loam.llm.blocks import HashIndex
 
 #: How the vocabulary expects texts to be cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 20
+#: Texts that a task decodes before it passes them on.
+DECODED_ROWS = 500
 #: Longer pieces are merged one by one with a heap, as the rounds of a matrix grow with the length.
 LONGEST_ROW = 256
 _NONE = np.int32(2**31 - 1)
@@ -61,7 +63,7 @@ class Vocabulary:
         low = 0
         for high in (2, 4, 6, 8, 10, 12, 16, 24, 32, 64, 128, LONGEST_ROW):
             here = np.flatnonzero((size > low) & (size <= high))
-            for part in np.array_split(here, len(here) * high // (1 << 21) + 1):
+            for part in np.array_split(here, len(here) * high // (1 << 18) + 1):
                 if len(part):
                     for done, merged in self._merge_rows(data, offsets[part], size[part], high):
                         rows.append(part[done])
@@ -185,10 +187,10 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "t
     schema = encoded.drop("decoded").schema.add("decoded", "binary")
 
     def decode(batches):
-        for batch in batches:
-            token = shared.value.__getitem__
+        token = shared.value.__getitem__
+        for batch in (part.slice(first, DECODED_ROWS) for part in batches for first in range(0, len(part), DECODED_ROWS)):
             column = batch.column(ids_column)
-            flat, bounds = column.values.to_numpy(), column.offsets.to_numpy()
+            flat, bounds = column.values.to_numpy(), column.offsets.to_numpy()  # the bounds of the slice, in all values
             texts = [b"".join(map(token, flat[a:b].tolist())) for a, b in zip(bounds[:-1], bounds[1:])]
             texts = pa.array(texts, pa.binary(), mask=column.is_null().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])

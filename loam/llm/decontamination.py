@@ -26,6 +26,8 @@ CANDIDATE = 0.6
 COMMON, COMMON_WITH_ANSWER = 0.75, 0.55
 #: Benchmark words that tasks hold at a time; a larger benchmark is searched in parts.
 PART_WORDS = 1_000_000
+#: Passages that make up a task of the decomposition.
+PART_PASSAGES = 4000
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -125,7 +127,7 @@ def _search(rows: DataFrame, items: DataFrame, rarity: np.ndarray, schema: str)
         sparse.append((places.astype(np.int32), weights / np.sqrt((weights**2).sum())))
     passages = rows.sparkSession.createDataFrame(pd.DataFrame({
         "places": [p.tolist() for p, _ in sparse], "weights": [w.tolist() for _, w in sparse]}), "places array<int>, weights array<double>")
-    basis = latent_basis(passages.repartition(8), len(terms))
+    basis = latent_basis(passages.repartition(1 + len(sparse) // PART_PASSAGES), len(terms))
     latent = np.stack([w @ basis[p] for p, w in sparse]).astype(np.float32)
     latent /= np.maximum(np.sqrt((latent**2).sum(axis=1, keepdims=True)), 1e-9)
     # What share of a window's weight a contained passage makes up: all but the words around a short one.
