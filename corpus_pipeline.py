@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loam.llm.blocks import bound_batches, read_texts
 from loam.llm.byte_pairs import decode_ids, default_ranks_path, encode_texts, read_ranks
 from loam.llm.decontamination import find_benchmark_items
 from loam.llm.languages import UNKNOWN, identify_languages
@@ -29,28 +30,32 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language, or with none that is more likely than all others together."""
+    bound_batches(spark)
     found = identify_languages(docs, F.lit(True))
     return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the smallest id of each group of near duplicates."""
+    bound_batches(spark)
     return _without(docs, near_duplicates(docs).where("not kept"))
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    return _without(docs, find_benchmark_items(docs, read_texts(spark, f"{sf_dir}/benchmark.parquet")))
 
 
 def masked_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of personal data in its place; the count of characters follows the new text."""
+    bound_batches(spark)
     masked = mask_personal_data(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and decode the ids again so that a reader can compare: doc_id, n_tokens, token_ids, text."""
+    bound_batches(spark)
     ranks = read_ranks(default_ranks_path())
     return decode_ids(encode_texts(docs, ranks), ranks).select(
         "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").cast("string").alias("text"))
@@ -67,9 +72,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a folder."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_texts(spark, f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, f"corpus-{name}")
         stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = read_texts(spark, path)
     return docs

@@ -10,8 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+BATCH_ROWS = 1000
 
 _RNG = np.random.default_rng(20240607)
 #: A random odd number for each byte value; capital letters A-Z share that of their small letters.
@@ -25,6 +27,23 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers = (np.ones(0, np.uint64), np.ones(0, np.uint64))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send long texts to Python BATCH_ROWS at a time; a smaller limit that it has stays.
+
+    Spark's own limit of 10,000 rows makes batches of tens of megabytes, several of which an executor
+    holds outside its heap.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of long texts after bounding the batches they are sent in."""
+    bound_batches(spark)
+    return spark.read.parquet(path)
+
+
 def text_blocks(batch: pa.RecordBatch, column: str, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, row after the last, bytes, offsets) for runs of rows; a null text counts as empty."""
     texts = batch.column(column).cast(pa.large_string())

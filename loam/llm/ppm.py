@@ -61,7 +61,7 @@ def training_strings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found[predicted]
 
 
-def counted(parts: Iterable[np.ndarray], most: int = 1 << 22) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def counted(parts: Iterable[np.ndarray], most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct values and counts of many arrays, gathered in memory up to ``most`` entries before they are passed on."""
     kept: list[tuple[np.ndarray, np.ndarray]] = []
     size = 0

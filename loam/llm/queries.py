@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loam.llm.blocks import read_texts
 from loam.llm.byte_pairs import decode_ids, default_ranks_path, encode_texts, read_ranks
 from loam.llm.decontamination import find_benchmark_items
 from loam.llm.languages import identify_languages
@@ -16,7 +17,7 @@ from loam.llm.text_scores import score_documents
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return read_texts(spark, f"{folder}/{name}.parquet")
 
 
 def _remainder(parts: int) -> Column:
