@@ -130,10 +130,12 @@ def _search(rows: DataFrame, items: DataFrame, rarity: np.ndarray, schema: str)
     basis = latent_basis(passages.repartition(1 + len(sparse) // PART_PASSAGES), len(terms))
     latent = np.stack([w @ basis[p] for p, w in sparse]).astype(np.float32)
     latent /= np.maximum(np.sqrt((latent**2).sum(axis=1, keepdims=True)), 1e-9)
+    # Windows add up a row for each of their words: its weight is in the row, and words unknown here have the last one.
+    weighted = np.append(basis * rarity[(terms % np.uint64(BUCKETS)).astype(int), None], np.zeros((1, basis.shape[1])), axis=0)
     # What share of a window's weight a contained passage makes up: all but the words around a short one.
     least = (CANDIDATE * np.sqrt(np.minimum(end - start, WINDOW - STEP / 2) / WINDOW)).astype(np.float32)
     shared = rows.sparkSession.sparkContext.broadcast((
-        HashIndex(terms), rarity.astype(np.float32), basis.astype(np.float32), latent, least, item,
+        HashIndex(terms), rarity.astype(np.float32), weighted.astype(np.float32), latent, least, item,
         item_words, [_answer(text, len(x)) for text, x in zip(table["text"], item_words)], table["item_id"].tolist()))
     item_type = pa.Schema.from_pandas(table[["item_id"]], preserve_index=False).field(0).type
 
@@ -165,21 +167,20 @@ def _search_block(codes, bounds, index, rarity, basis, latent, least, item, item
     # Repeated words weigh more than the sums say, which the factor allows for.
     some = np.flatnonzero((known[end] - known[start]) * 1.5 >= least.min() ** 2 * (square[end] - square[start]))
     candidates: dict[tuple[int, int], tuple[float, list[int]]] = {}
-    for part in np.array_split(some, len(some) // 2000 + 1):
-        if not len(part):
-            continue
-        vectors, lengths = np.zeros((len(part), basis.shape[1]), np.float32), np.zeros(len(part), np.float32)
-        for k, (a, b) in enumerate(zip(start[part], end[part])):
-            distinct, at, n = np.unique(codes[a:b], return_index=True, return_counts=True)
-            own, where = weight[a:b][at] * n, place[a:b][at]
-            lengths[k] = np.sqrt((own**2).sum())
-            vectors[k] = own[where >= 0] @ basis[where[where >= 0]]
-        cosine = vectors @ latent.T / np.maximum(lengths, 1e-9)[:, None]
-        for k, passage in zip(*np.nonzero(cosine >= least)):
-            key = (int(row[part[k]]), int(item[passage]))
-            best, places = candidates.setdefault(key, (0.0, []))
-            places.append(int(start[part[k]]))
-            candidates[key] = max(best, float(cosine[k, passage])), places
+    for part in np.array_split(some, len(some) // 1000 + 1):
+        a, b = start[part], end[part]
+        at = a[:, None] + np.arange(WINDOW)
+        terms = np.where(at < b[:, None], place[np.minimum(at, len(codes) - 1)], -1)  # the last row of the basis is zero
+        products = basis[terms].sum(axis=1) @ latent.T
+        # As if no word were repeated, which makes the cosine too large if anything; few windows are left for the exact one.
+        near = (products >= least * np.sqrt(square[b] - square[a]).astype(np.float32)[:, None] * 0.9999).any(axis=1)
+        for k in np.flatnonzero(near):
+            _, first, n = np.unique(codes[a[k] : b[k]], return_index=True, return_counts=True)
+            cosine = products[k] / max(float(np.sqrt(((weight[a[k] : b[k]][first] * n) ** 2).sum())), 1e-9)
+            for passage in np.flatnonzero(cosine >= least):
+                best, places = candidates.setdefault((int(row[part[k]]), int(item[passage])), (0.0, []))
+                places.append(int(a[k]))
+                candidates[int(row[part[k]]), int(item[passage])] = max(best, float(cosine[passage])), places
     found = []
     for (r, i), (cosine, places) in candidates.items():
         common = max(_common_share(codes[bounds[r] : bounds[r + 1]], a - bounds[r], item_words[i], answers[i]) for a in places)
