@@ -50,21 +50,17 @@ def archive_members(file_lines: DataFrame) -> DataFrame:
     ).select(*MEMBER_KEY, "file_path", F.substring_index("archive", "/", 1).alias("continent"), "n_lines")
 
 
-def _members(file_lines: DataFrame) -> DataFrame:
-    return member_lines(file_lines).select(*MEMBER_KEY, "file_path").distinct()
-
-
 def path_parts(path):
     return F.filter(F.split(F.translate(path, "\\", "/"), "/"), lambda p: p != "")
 
 
-def path_identifiers(members: DataFrame) -> DataFrame:
-    """Network, station and sensor from ``network/station/.../file.ext`` member paths."""
+def path_identifiers(members: DataFrame, *keep: str) -> DataFrame:
+    """Network, station and sensor from ``network/station/.../file.ext`` member paths, after the columns to ``keep``."""
     parts = path_parts(F.col("file_path"))
     last = F.element_at(parts, -1)
     sensor = F.when(F.instr(last, ".") > 0, F.regexp_replace(last, r"\.[^.]*$", "")).otherwise(last)
     return members.where(F.size(parts) >= 2).select(
-        *MEMBER_KEY, F.get(parts, 0).alias("network"), F.get(parts, 1).alias("station"), sensor.alias("sensor")
+        *MEMBER_KEY, *keep, F.get(parts, 0).alias("network"), F.get(parts, 1).alias("station"), sensor.alias("sensor")
     )
 
 
@@ -74,26 +70,27 @@ def clean_name(name):
     return F.when(F.length(s) > MAX_NAME_LENGTH, F.substring_index(s, " ", 1)).otherwise(s)
 
 
-def clean_names(ids: DataFrame) -> DataFrame:
-    return ids.select(*MEMBER_KEY, *[clean_name(F.col(c)).alias(c) for c in ("network", "station", "sensor")])
+def clean_names(ids: DataFrame, *keep: str) -> DataFrame:
+    return ids.select(*MEMBER_KEY, *keep, *[clean_name(F.col(c)).alias(c) for c in ("network", "station", "sensor")])
 
 
 def _pair(lat, lon):
     return F.struct(lat.alias("latitude"), lon.alias("longitude"))
 
 
-def coordinate_candidates(file_lines: DataFrame) -> DataFrame:
+def coordinate_candidates(file_lines: DataFrame, first_n: int = 0) -> DataFrame:
     """Per member, the result of every recovery strategy (NULL when it finds nothing).
 
     Columns: ``archive, member_no, file_path, header, metadata, pattern_match,
-    filename``, each strategy a ``struct(latitude, longitude)``.  Every member
+    filename``, each strategy a ``struct(latitude, longitude)``, and with
+    ``first_n`` also ``first_lines``, the member's first lines.  Every member
     has a line 0 (an empty file reads as one empty line), so the grouping of
     its lines covers every member.
     """
     no = F.col("line_no")
     text = strip_ws(F.col("line"))
     lines = member_lines(file_lines).where(no <= METADATA_LINES[1]).select(
-        *MEMBER_KEY, "file_path", "line_no", text.alias("text")
+        *MEMBER_KEY, "file_path", "line_no", "line", text.alias("text")
     )
     t, low = F.col("text"), F.lower(F.col("text"))
     in_labels = no.between(*LABEL_LINES)
@@ -116,8 +113,9 @@ def coordinate_candidates(file_lines: DataFrame) -> DataFrame:
     feats = lines.select(
         *MEMBER_KEY, "file_path", "line_no",
         lat_hit.alias("lat_hit"), lon_hit.alias("lon_hit"),
-        meta_pair.alias("meta_pair"), data_pair.alias("data_pair"),
+        meta_pair.alias("meta_pair"), data_pair.alias("data_pair"), "line",
     )
+    head = [F.sort_array(F.collect_list(F.when(no < first_n, F.struct("line_no", "line"))))["line"].alias("first_lines")] if first_n else []
     base_name = F.regexp_extract(F.col("file_path"), r"([^/\\]*)$", 1)
     # Every strategy's result is an output of this one aggregation, so later
     # expressions refer to plain columns instead of re-inlining the parsing.
@@ -127,6 +125,7 @@ def coordinate_candidates(file_lines: DataFrame) -> DataFrame:
         F.min_by("meta_pair", F.when(F.col("meta_pair").isNotNull(), no)).alias("m"),
         F.min_by("data_pair", F.when(F.col("data_pair").isNotNull(), no)).alias("d"),
         F.any_value(pair_in_name(base_name)).alias("f"),
+        *head,
     )
     return by_member.select(
         *MEMBER_KEY, "file_path",
@@ -134,6 +133,7 @@ def coordinate_candidates(file_lines: DataFrame) -> DataFrame:
         F.when(F.col("m").isNotNull(), _pair(F.col("m.lat"), F.col("m.lon"))).alias("metadata"),
         F.when(F.col("d").isNotNull(), _pair(F.col("d.lat"), F.col("d.lon"))).alias("pattern_match"),
         F.when(F.col("f").isNotNull(), _pair(F.col("f.lat"), F.col("f.lon"))).alias("filename"),
+        *(["first_lines"] if first_n else []),
     )
 
 
@@ -147,16 +147,14 @@ def strategy_result(candidates: DataFrame, source: str) -> DataFrame:
 
 def resolve_coordinates(file_lines: DataFrame) -> DataFrame:
     """Each member's coordinates from the first strategy that finds them, with names and source."""
-    cands = coordinate_candidates(file_lines)
-    names = clean_names(path_identifiers(_members(file_lines)))
     chosen = F.coalesce(*[
         F.when(F.col(s).isNotNull(), F.struct(F.col(s)["latitude"].alias("latitude"),
                                              F.col(s)["longitude"].alias("longitude"),
                                              F.lit(s).alias("source")))
         for s in SOURCES
     ])
-    hits = cands.select(*MEMBER_KEY, "file_path", chosen.alias("c")).where(F.col("c").isNotNull())
-    return hits.join(names, list(MEMBER_KEY)).select(
+    hits = coordinate_candidates(file_lines).select(*MEMBER_KEY, "file_path", chosen.alias("c")).where(F.col("c").isNotNull())
+    return clean_names(path_identifiers(hits, "file_path", "c"), "file_path", "c").select(
         *MEMBER_KEY, "file_path", "network", "station", "sensor",
         F.col("c.latitude").alias("latitude"), F.col("c.longitude").alias("longitude"),
         F.col("c.source").alias("source"),
@@ -165,16 +163,9 @@ def resolve_coordinates(file_lines: DataFrame) -> DataFrame:
 
 def coordinate_rejects(file_lines: DataFrame, first_n: int = 10) -> DataFrame:
     """Members with names but no recovered coordinates, with their first lines for diagnosis."""
-    named = path_identifiers(_members(file_lines)).select(*MEMBER_KEY)
-    found = resolve_coordinates(file_lines).select(*MEMBER_KEY)
-    missing = named.join(found, list(MEMBER_KEY), "left_anti")
-    head = member_lines(file_lines).where(F.col("line_no") < first_n).groupBy(*MEMBER_KEY, "file_path").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines")
-    )
-    return missing.join(head, list(MEMBER_KEY)).select(
-        *MEMBER_KEY, "file_path",
-        F.transform("_lines", lambda x: x["line"]).alias("first_lines"),
-        F.lit("no_coordinates_found").alias("issue"),
+    missing = coordinate_candidates(file_lines, first_n).where(F.coalesce(*SOURCES).isNull())
+    return path_identifiers(missing, "file_path", "first_lines").select(
+        *MEMBER_KEY, "file_path", "first_lines", F.lit("no_coordinates_found").alias("issue")
     )
 
 
@@ -322,8 +313,7 @@ def coords_simple(file_lines: DataFrame) -> DataFrame:
     out = grouped.select(*MEMBER_KEY, "file_path", result.alias("r")).where(
         F.col("r").isNotNull() & F.col("r.lat").isNotNull() & F.col("r.lon").isNotNull()
     )
-    names = clean_names(path_identifiers(_members(file_lines)))
-    return out.join(names, list(MEMBER_KEY)).select(
+    return clean_names(path_identifiers(out, "file_path", "r"), "file_path", "r").select(
         *MEMBER_KEY, "file_path", "network", "station", "sensor",
         F.col("r.lat").alias("latitude"), F.col("r.lon").alias("longitude"),
         F.lit("simple").alias("source"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loam.functions.geometry import wkt_point
 from loam.functions.soil import is_valid
-from loam.operators.attributes import extended_attributes
+from loam.operators.attributes import UNKNOWN, extended_attributes
 from loam.operators.daily import (
     daily_aggregates,
     members_with_spans,
@@ -173,15 +173,15 @@ def station_series(series: DataFrame, sensor_id: int, n: int | None = None) -> D
 def daily_stats_long(readings: DataFrame, metadata: DataFrame, sensors: DataFrame) -> DataFrame:
     """Unmasked daily mean, max, min and sample std with extended metadata attributes."""
     daily = daily_aggregates(soil_moisture_rows(readings)).where(F.col("n_values") > 0)
-    ids = daily.select("sensor_id").distinct()
-    meta = extended_attributes(ids, metadata).select(
-        "sensor_id", "climate_KG", "lc_2010", "instrument", "clay_fraction", "sand_fraction"
+    texts = ("climate_KG", "lc_2010", "instrument")
+    meta = extended_attributes(metadata.select("sensor_id").distinct(), metadata).select(
+        "sensor_id", *texts, "clay_fraction", "sand_fraction"
     )
     attrs = sensors.select("sensor_id", "network", "station", "latitude", "longitude")
     return daily.join(attrs, "sensor_id", "left").join(meta, "sensor_id", "left").select(
         "sensor_id", "date", "mean", "max", "min", F.col("std_sample").alias("std"),
         "network", "station", "latitude", "longitude",
-        "climate_KG", "lc_2010", "instrument", "clay_fraction", "sand_fraction",
+        *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in texts], "clay_fraction", "sand_fraction",
     )
 
 

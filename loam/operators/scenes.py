@@ -27,6 +27,8 @@ CLOUD_THRESHOLD = 20.0
 SEARCH_RADIUS_M = 250.0
 # Cell size of the pairing grid, in degrees; about one scene tile.
 PAIRING_CELL_DEG = 0.5
+# Cell size for pairing network boxes, which may span a continent.
+BOX_CELL_DEG = 5.0
 
 
 def utc_instant(d: date) -> Column:
@@ -76,22 +78,30 @@ def filter_radar_descending(scenes: DataFrame, start: date = WINDOW_START, end:
     return distinct_scenes(kept)
 
 
-def scenes_in_boxes(boxes: DataFrame, scenes: DataFrame) -> DataFrame:
+def scenes_in_boxes(boxes: DataFrame, scenes: DataFrame, cell_deg: float = BOX_CELL_DEG) -> DataFrame:
     """Pair each network box with the scenes whose closed footprint overlaps it.
 
-    There is one box per network, a table bounded by the network inventory, so
-    it is broadcast and tested against the scene catalogue in one pass.
+    Both are laid on a coarse grid and meet in the cells they share; the pair
+    belongs to the cell of their overlap's south-west corner, so it comes once.
     """
-    b = F.broadcast(boxes.select(
-        "continent", "network",
+    def cells(df: DataFrame) -> DataFrame:
+        return df.withColumn(
+            "_cx", F.explode(F.sequence(_cell(F.col("min_lon"), 180.0, cell_deg), _cell(F.col("max_lon"), 180.0, cell_deg)))
+        ).withColumn(
+            "_cy", F.explode(F.sequence(_cell(F.col("min_lat"), 90.0, cell_deg), _cell(F.col("max_lat"), 90.0, cell_deg))))
+
+    b = cells(boxes).select(
+        "continent", "network", "_cx", "_cy",
         F.col("min_lat").alias("b_min_lat"), F.col("max_lat").alias("b_max_lat"),
         F.col("min_lon").alias("b_min_lon"), F.col("max_lon").alias("b_max_lon"),
-    ))
+    )
     overlap = (
         (F.col("min_lon") <= F.col("b_max_lon")) & (F.col("max_lon") >= F.col("b_min_lon"))
         & (F.col("min_lat") <= F.col("b_max_lat")) & (F.col("max_lat") >= F.col("b_min_lat"))
+        & (F.col("_cx") == _cell(F.greatest("min_lon", "b_min_lon"), 180.0, cell_deg))
+        & (F.col("_cy") == _cell(F.greatest("min_lat", "b_min_lat"), 90.0, cell_deg))
     )
-    return scenes.join(b, overlap).select("continent", "network", "scene_id", "time_start")
+    return cells(scenes).join(b, ["_cx", "_cy"]).where(overlap).select("continent", "network", "scene_id", "time_start")
 
 
 def first_scene(pairs: DataFrame) -> DataFrame:

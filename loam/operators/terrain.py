@@ -1,14 +1,13 @@
 """Terrain derivatives on gridded fields: slope and aspect of the DEM and of radar angle grids.
 
-Neighbour lookups are done without self-joins: every cell emits its value to
-itself and to its four neighbours, tagged with the direction it is seen from,
-and one aggregation keyed by the target cell gathers the five values.  That is
-one shuffle instead of four joins.
+Neighbour lookups are done without self-joins: cells are dealt out by square
+tiles, to which only the cells along a tile's border are copied, and windows
+along rows and columns find the neighbours inside a tile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loam.functions.geometry import DEM_STEP, grid_x, grid_y
@@ -16,33 +15,37 @@ from loam.functions.terrain import aspect_deg, slope_deg
 
 # Cell size of the elevation grid in metres, on both axes.
 DEM_CELL_M = 30.0
+# Cells along the side of a tile.
+TILE_CELLS = 128
 
 
 def neighbour_values(cells: DataFrame, value: str, keys=()) -> DataFrame:
     """For each cell: its east, west, north and south neighbours' values.
 
     Output columns: ``*keys, px, py, v_e, v_w, v_n, v_s``; only cells present
-    in the input are returned.  A missing neighbour and a NULL value both give
-    NULL.
+    in the input are returned, each once.  A missing neighbour and a NULL value
+    both give NULL; of repeated cells the largest value counts.
     """
     px, py = F.col("px"), F.col("py")
-    # (target px, target py, role): a cell is the west neighbour of the cell east of it, etc.
-    shifts = F.array(
-        F.struct(px.alias("tx"), py.alias("ty"), F.lit("c").alias("role")),
-        F.struct((px - 1).alias("tx"), py.alias("ty"), F.lit("e").alias("role")),
-        F.struct((px + 1).alias("tx"), py.alias("ty"), F.lit("w").alias("role")),
-        F.struct(px.alias("tx"), (py - 1).alias("ty"), F.lit("n").alias("role")),
-        F.struct(px.alias("tx"), (py + 1).alias("ty"), F.lit("s").alias("role")),
-    )
-    spread = cells.select(*keys, F.col(value).alias("_v"), F.inline(shifts))
-    role = F.col("role")
-    gathered = spread.groupBy(*keys, "tx", "ty").agg(
-        F.max(role == "c").alias("_present"),
-        *[F.max(F.when(role == r, F.col("_v"))).alias(f"v_{r}") for r in ("e", "w", "n", "s")],
-    )
-    return gathered.where("_present").select(
-        *keys, F.col("tx").alias("px"), F.col("ty").alias("py"), "v_e", "v_w", "v_n", "v_s"
-    )
+
+    def tile(x, y):
+        return F.struct(F.floor(x / TILE_CELLS).alias("_tx"), F.floor(y / TILE_CELLS).alias("_ty"))
+
+    own = tile(px, py)
+    tiles = F.array_distinct(F.array(own, tile(px - 1, py), tile(px + 1, py), tile(px, py - 1), tile(px, py + 1)))
+    group = [*keys, "_tx", "_ty"]
+    dealt = cells.where(px.isNotNull() & py.isNotNull()).select(
+        *keys, px.cast("long").alias("px"), py.cast("long").alias("py"), px.alias("_px"), py.alias("_py"),
+        F.col(value).alias("_v"), F.inline(tiles))
+    once = dealt.repartition(*group).groupBy(*group, "px", "py", "_px", "_py").agg(F.max("_v").alias("_v"))
+    row = Window.partitionBy(*group, "py").orderBy("px")
+    column = Window.partitionBy(*group, "px").orderBy("py")
+    near = once.select(
+        *group, "px", "py", "_px", "_py",
+        F.max("_v").over(row.rangeBetween(1, 1)).alias("v_e"), F.max("_v").over(row.rangeBetween(-1, -1)).alias("v_w"),
+        F.max("_v").over(column.rangeBetween(1, 1)).alias("v_n"), F.max("_v").over(column.rangeBetween(-1, -1)).alias("v_s"))
+    return near.where(F.struct("_tx", "_ty") == own).select(
+        *keys, F.col("_px").alias("px"), F.col("_py").alias("py"), "v_e", "v_w", "v_n", "v_s")
 
 
 def slope_aspect(dem: DataFrame, cell_m: float = DEM_CELL_M) -> DataFrame:

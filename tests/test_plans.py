@@ -46,11 +46,15 @@ def test_readings_scan_is_pruned(spark, sf001):
         assert unused not in scan.split("Batched")[0]
 
 
-def test_only_the_network_boxes_are_a_nested_loop_input(spark, sf001):
-    plan = physical(satellite.scenes_in_bbox(spark, sf001))
-    assert plan.count("BroadcastNestedLoopJoin") == 1
-    # The broadcast (build) side is the right input: the per-network box table, not the scenes.
-    line = [ln for ln in plan.splitlines() if "BroadcastNestedLoopJoin" in ln][0]
-    assert "BuildRight" in line
-    for query in (ground.daily_all_statistics, jobs.daily_extract, jobs.site_rollup, ground.readings_validation):
+def test_no_nested_loop_joins(spark, sf001):
+    for query in (satellite.scenes_in_bbox, ground.daily_all_statistics, jobs.daily_extract, jobs.site_rollup, ground.readings_validation):
         assert "NestedLoopJoin" not in physical(query(spark, sf001))
+
+
+@pytest.mark.parametrize("query", [catalog.resolve_coordinates, catalog.coordinate_rejects, catalog.coords_simple])
+def test_archive_lines_are_read_once(spark, sf001, query):
+    assert physical(query(spark, sf001)).split("== Initial Plan ==")[0].count("FileScan parquet") == 1
+
+
+def test_terrain_cells_are_dealt_out_once(spark, sf001):
+    assert physical(satellite.slope_aspect(spark, sf001)).count("Exchange hashpartitioning") == 1
