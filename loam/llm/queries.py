@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loam.llm import packing
 from loam.llm.blocks import read_texts
 from loam.llm.byte_pairs import decode_ids, default_ranks_path, encode_texts, read_ranks
+from loam.llm.centroids import cluster_vectors
 from loam.llm.decontamination import find_benchmark_items
 from loam.llm.languages import identify_languages
 from loam.llm.near_duplicates import near_duplicates
@@ -75,3 +77,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the embeddings of 64 components, after three rounds."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = packing.cut_documents(_table(spark, folder, "documents"), packing.default_ranks_path(), keep_ids=False)
+    return packing.place_pieces(pieces)
