@@ -7,9 +7,12 @@ text (one longer text makes a block of its own), which bounds the temporary arra
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_BYTES = 1 << 18
@@ -38,6 +41,28 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, str(BATCH_ROWS))
 
 
+_temporary: list[list[Broadcast]] = []
+
+
+def share(spark: SparkSession, model: Any) -> Broadcast:
+    """Send a model to all tasks that use it."""
+    sent = spark.sparkContext.broadcast(model)
+    for models in _temporary[-1:]:
+        models.append(sent)
+    return sent
+
+
+@contextmanager
+def temporary_models() -> Iterator[None]:
+    """Free the models shared inside, on the driver and on all executors, at the end; results must be written by then."""
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for sent in _temporary.pop():
+            sent.destroy()
+
+
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of long texts after bounding the batches they are sent in."""
     bound_batches(spark)

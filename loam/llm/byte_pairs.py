@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loam.llm.blocks import HashIndex
+from loam.llm.blocks import HashIndex, share
 
 #: How the vocabulary expects texts to be cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -145,7 +145,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc
     Text that looks like a special token is ordinary text.  The ranks must hold all single bytes.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
+    shared = share(docs.sparkSession, Vocabulary(ranks))
 
     def encode(batches):
         pieces_of = regex.compile(split).findall
@@ -183,7 +183,7 @@ def _encode_block(vocabulary: Vocabulary, pieces: list[str], ends: np.ndarray) -
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for; null ids give null, an unknown id fails."""
-    shared = encoded.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
+    shared = share(encoded.sparkSession, {i: token for token, i in ranks.items()})
     schema = encoded.drop("decoded").schema.add("decoded", "binary")
 
     def decode(batches):

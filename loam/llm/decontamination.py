@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loam.llm.blocks import HashIndex, text_blocks, words
+from loam.llm.blocks import HashIndex, share, text_blocks, words
 
 WINDOW, STEP = 32, 16
 #: Dimensions of the latent space, and buckets of words whose document frequencies are counted together.
@@ -134,7 +134,7 @@ def _search(rows: DataFrame, items: DataFrame, rarity: np.ndarray, schema: str)
     weighted = np.append(basis * rarity[(terms % np.uint64(BUCKETS)).astype(int), None], np.zeros((1, basis.shape[1])), axis=0)
     # What share of a window's weight a contained passage makes up: all but the words around a short one.
     least = (CANDIDATE * np.sqrt(np.minimum(end - start, WINDOW - STEP / 2) / WINDOW)).astype(np.float32)
-    shared = rows.sparkSession.sparkContext.broadcast((
+    shared = share(rows.sparkSession, (
         HashIndex(terms), rarity.astype(np.float32), weighted.astype(np.float32), latent, least, item,
         item_words, [_answer(text, len(x)) for text, x in zip(table["text"], item_words)], table["item_id"].tolist()))
     item_type = pa.Schema.from_pandas(table[["item_id"]], preserve_index=False).field(0).type

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loam.llm.blocks import text_blocks
+from loam.llm.blocks import share, text_blocks
 from loam.llm.ppm import Scorer, Trie, counted, frequent_strings, training_strings
 
 #: Strings of each length that a language's trie can hold.
@@ -39,7 +39,7 @@ def identify_languages(docs: DataFrame, learns: Column, id_column: str = "doc_id
     kind = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, lang_pred string, score double"
     if not names:
         return rows.select("doc_id", "held_out", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    model = docs.sparkSession.sparkContext.broadcast((np.array(names, object), Scorer(tries)))
+    model = share(docs.sparkSession, (np.array(names, object), Scorer(tries)))
 
     def predict(batches):
         names, scorer = model.value

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loam.llm.blocks import share
 from loam.llm.byte_pairs import read_ranks
 
 #: What the vocabulary's merges stay within: endings after an apostrophe, letters, digits, other signs, white space.
@@ -38,7 +39,7 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id
     ``ids_crc32`` is the checksum of the ids as little-endian 32-bit numbers.  Special tokens' names in a
     text are ordinary text.  ``ranks_path`` names a file of byte strings in base 64 with their ranks.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    ranks = share(docs.sparkSession, read_ranks(ranks_path))
     kind = docs.select(F.col(id_column)).schema[0].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", token_ids array<int>" * keep_ids
 

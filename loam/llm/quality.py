@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loam.llm.blocks import text_blocks, words
+from loam.llm.blocks import share, text_blocks, words
 
 #: Measures of a text, with the value up to which it speaks for the text and the one from which it speaks against it.
 LABELLERS = (
@@ -100,10 +100,14 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     return good, chance
 
 
-def _buckets(data: np.ndarray) -> np.ndarray:
-    """The hash bucket of each byte with the two after it."""
+def _buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The hash bucket of each byte with the two after it; zeros follow the end of each text."""
     wide = np.concatenate([data, np.zeros(2, np.uint8)]).astype(np.uint32)
-    triple = wide[:-2] | wide[1:-1] << np.uint32(8) | wide[2:] << np.uint32(16)
+    second, third = wide[1:-1].copy(), wide[2:].copy()
+    ends = offsets[1:][np.diff(offsets) > 0]
+    second[ends - 1] = third[ends - 1] = 0
+    third[ends[ends > 1] - 2] = 0
+    triple = wide[:-2] | second << np.uint32(8) | third << np.uint32(16)
     return (triple * np.uint32(2654435761) >> np.uint32(17)).astype(np.int32)
 
 
@@ -129,7 +133,8 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     ``weak_quality`` is what the labellers' votes say, ``quality`` the trained scorer's probability that
     the text is good, and ``keep`` whether that is at least a half.  Null and blank texts get 0 for both.
-    Accuracies come from all texts; the scorer learns from TRAINING_TEXTS of them, chosen by a hash.
+    Accuracies come from all texts; the scorer learns from TRAINING_TEXTS different ones, chosen by a hash.
+    Ids play no part: they may be null or repeated.
     """
     text = F.col(text_column).cast("string")
     rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
@@ -140,42 +145,45 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             for first, last, data, offsets in text_blocks(batch, "text"):
                 filled = np.diff(words(data, offsets)[1]) > 0
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first), pa.array(np.where(filled, _pattern(measures(data, offsets)), -1))],
-                    ["doc_id", "pattern"])
+                    [batch.column("text_hash").slice(first, last - first), pa.array(np.where(filled, _pattern(measures(data, offsets)), -1))],
+                    ["text_hash", "pattern"])
 
-    votes = rows.mapInArrow(measure, f"doc_id {kind}, pattern long").where("pattern >= 0").checkpoint()
+    texts = rows.select(F.xxhash64("text").alias("text_hash"), "text")
+    votes = texts.mapInArrow(measure, "text_hash long, pattern long").where("pattern >= 0").checkpoint()
     counts = votes.groupBy("pattern").count().toPandas()
     if not len(counts):
         return rows.select("doc_id", F.lit(0.0).alias("weak_quality"), F.lit(0.0).alias("quality"), F.lit(False).alias("keep"))
     good, _ = estimate_accuracies(counts["pattern"].to_numpy(), counts["count"].to_numpy(float))
     posterior = dict(zip(counts["pattern"].tolist(), good.tolist()))
     likely = F.col("pattern").isin([p for p, g in posterior.items() if g >= 0.5])
-    shuffled = F.xxhash64(F.col("doc_id"), F.lit("train"))
-    chosen = votes.where(likely).orderBy(shuffled).limit(TRAINING_TEXTS // 2).union(
-        votes.where(~likely).orderBy(shuffled).limit(TRAINING_TEXTS // 2))
+    different = votes.distinct()
+    chosen = different.where(likely).orderBy("text_hash").limit(TRAINING_TEXTS // 2).union(
+        different.where(~likely).orderBy("text_hash").limit(TRAINING_TEXTS // 2))
 
     def describe(batches):
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch, "text"):
-                found = [np.unique(_buckets(data[a:b]), return_counts=True) for a, b in zip(offsets[:-1], offsets[1:])]
+                buckets = _buckets(data, offsets)
+                found = [np.unique(buckets[a:b], return_counts=True) for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("pattern").slice(first, last - first), pa.array(list(measures(data, offsets)), pa.list_(pa.float64())),
                     pa.array([x for x, _ in found], pa.list_(pa.int32())),
                     pa.array([n / n.sum() for _, n in found], pa.list_(pa.float64())),
                 ], ["pattern", "measures", "buckets", "shares"])
 
-    sample = rows.join(F.broadcast(chosen), "doc_id").select("text", "pattern").mapInArrow(
+    sample = texts.join(F.broadcast(chosen), "text_hash").groupBy("text_hash").agg(
+        F.first("text").alias("text"), F.first("pattern").alias("pattern")).select("text", "pattern").mapInArrow(
         describe, "pattern long, measures array<double>, buckets array<int>, shares array<double>").toPandas()
     target = sample["pattern"].map(posterior).to_numpy()
     weights = _train(list(zip(sample["buckets"], sample["shares"])), np.stack(sample["measures"]), target)
-    model = docs.sparkSession.sparkContext.broadcast((posterior, *weights))
+    model = share(docs.sparkSession, (posterior, *weights))
 
     def score(batches):
         posterior, sparse, rest = model.value
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch, "text"):
                 values = measures(data, offsets)
-                total = _share(sparse[_buckets(data)], offsets) + values @ rest[:-1] + rest[-1]
+                total = _share(sparse[_buckets(data, offsets)], offsets) + values @ rest[:-1] + rest[-1]
                 filled = np.diff(words(data, offsets)[1]) > 0
                 quality = np.where(filled, 1 / (1 + np.exp(-np.clip(total, -500, 500))), 0.0)
                 weak = np.where(filled, [posterior.get(p, 0.5) for p in _pattern(values).tolist()], 0.0)

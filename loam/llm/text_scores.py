@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loam.llm.blocks import text_blocks, words
+from loam.llm.blocks import share, text_blocks, words
 from loam.llm.ppm import Scorer, Trie, counted, frequent_strings, training_strings
 
 #: Bounds of what every task holds: strings of each length, and words whose counts are looked up in memory.
@@ -39,7 +39,7 @@ def score_documents(docs: DataFrame, learns: Column, id_column: str = "doc_id",
     value = frequent["value"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(value)
     strings = frequent_strings(counts.where(F.col("kind") == STRING), "kind", MAX_STRINGS)
-    model = docs.sparkSession.sparkContext.broadcast((
+    model = share(docs.sparkSession, (
         value[order], frequent["n"].to_numpy(float)[order], texts,
         Scorer([Trie(strings["string"].to_numpy(np.int64).view(np.uint64), strings["n"].to_numpy())])))
 

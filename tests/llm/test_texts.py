@@ -135,3 +135,18 @@ def test_quality_without_labels(make_docs, sentences):
     assert [i for i in range(120) if rows[i]["keep"] != (i < 60)] == []
     assert rows[120]["quality"] == rows[121]["quality"] == 0
     assert score_quality(make_docs([None])).first()["keep"] is False
+
+
+def test_quality_without_ids_and_with_repeated_ones(spark, make_docs, sentences):
+    docs = make_docs([*sentences, *["## $$ ~~ ## $$ ~~"] * 50])
+    known = {r.text: r.quality for r in docs.join(score_quality(docs), "doc_id").collect()}
+    for column in (F.lit(None).cast("long"), F.lit(7).cast("long")):
+        found = score_quality(docs.withColumn("doc_id", column)).collect()
+        assert sorted(r.quality for r in found) == pytest.approx(sorted(known[t] for t in [r.text for r in docs.collect()]))
+
+
+def test_addresses_with_many_zeros(spark, make_docs):
+    """Made-up addresses: zeros in front don't count, however many there are."""
+    texts = ["at 1.2.3." + "0" * 5000, "at 1.2.3." + "0" * 5000 + "256", "at 010.0.0.1 now", "at 1.2.3.0256"]
+    spans = {r.doc_id: [s.kind for s in r.spans if s.base] for r in find_personal_data(make_docs(texts)).collect()}
+    assert [("ip" in spans[i]) for i in range(4)] == [True, False, True, False]
