@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loam.llm.blocks import bound_batches, read_texts
+from loam.llm.blocks import bound_batches, read_texts, temporary_models
 from loam.llm.byte_pairs import decode_ids, default_ranks_path, encode_texts, read_ranks
 from loam.llm.decontamination import find_benchmark_items
 from loam.llm.languages import UNKNOWN, identify_languages
@@ -23,7 +23,7 @@ MOST_BROADCAST_IDS = 1_000_000
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``rejected``; those without an id stay."""
+    """The documents whose id is not in ``rejected``, which is computed and stored here; those without an id stay."""
     ids = rejected.select("doc_id").distinct().checkpoint()
     return docs.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids, "doc_id", "left_anti")
 
@@ -31,8 +31,9 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language, or with none that is more likely than all others together."""
     bound_batches(spark)
-    found = identify_languages(docs, F.lit(True))
-    return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5)))
+    with temporary_models():
+        found = identify_languages(docs, F.lit(True))
+        return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, find_benchmark_items(docs, read_texts(spark, f"{sf_dir}/benchmark.parquet")))
+    with temporary_models():
+        return _without(docs, find_benchmark_items(docs, read_texts(spark, f"{sf_dir}/benchmark.parquet")))
 
 
 def masked_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
