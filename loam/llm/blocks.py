@@ -6,6 +6,7 @@ text (one longer text makes a block of its own), which bounds the temporary arra
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -85,6 +86,15 @@ def text_blocks(batch: pa.RecordBatch, column: str, block_bytes: int = BLOCK_BYT
         last = min(max(last, first + 1), len(texts))
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    give_back()
+
+
+def give_back() -> None:
+    """Return freed memory to the system: Python workers outlive their tasks, and an executor has several of them."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loam.llm.blocks import HashIndex, share
+from loam.llm.blocks import HashIndex, give_back, share
 
 #: How the vocabulary expects texts to be cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -163,6 +163,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc
                     [batch.column("doc_id").slice(first, len(ends) - 1), _encode_block(shared.value, pieces, np.array(ends))],
                     ["doc_id", "token_ids"])
                 first += len(ends) - 1
+            give_back()
 
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")
 
@@ -194,6 +195,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "t
             texts = [b"".join(map(token, flat[a:b].tolist())) for a, b in zip(bounds[:-1], bounds[1:])]
             texts = pa.array(texts, pa.binary(), mask=column.is_null().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+            give_back()
 
     return encoded.drop("decoded").mapInArrow(decode, schema)
 

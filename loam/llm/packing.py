@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loam.llm.blocks import share
+from loam.llm.blocks import give_back, share
 from loam.llm.byte_pairs import read_ranks
 
 #: What the vocabulary's merges stay within: endings after an apostrophe, letters, digits, other signs, white space.
@@ -64,6 +64,7 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_id
             columns = [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), *(
                 pa.array(x, pa.int64()) for x in (start, length, check))] + [pa.array(kept, pa.list_(pa.int32()))] * keep_ids
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "token_ids"][: len(columns)])
+            give_back()
 
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text")).mapInArrow(cut, schema)
 

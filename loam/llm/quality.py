@@ -62,13 +62,13 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The labellers' measures of each text (rows x labellers); zeros for an empty text."""
     codes, bounds = words(data, offsets)
     lines, line_bounds = words(data, offsets, _NEWLINE)
-    echo = np.zeros(len(codes), bool)
+    echo, row = np.zeros(len(codes), bool), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     for back in (1, 2):
-        echo[back:] |= codes[back:] == codes[:-back]
-    symbol = _SYMBOL[data]
+        echo[back:] |= (codes[back:] == codes[:-back]) & (row[back:] == row[:-back])
+    symbol, row = _SYMBOL[data], np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     run, tripled = symbol.copy(), np.zeros(len(data), bool)
-    run[1:] &= ~symbol[:-1]
-    tripled[2:] = (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & (data[2:] > 32)
+    run[1:] &= ~symbol[:-1] | (row[1:] != row[:-1])
+    tripled[2:] = (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & (data[2:] > 32) & (row[2:] == row[:-2])
     return np.stack([
         _share(symbol, offsets), _share(run, offsets) * np.diff(offsets) / np.maximum(np.diff(bounds), 1),
         _share(tripled, offsets), _share(_CAPITAL[data], offsets, _LETTER[data]), _share(echo, bounds),
