@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loam.functions.geometry import clamp
 from loam.operators.daily import spread
 from loam.operators.sites import SITE_KEY
 
@@ -74,3 +75,25 @@ def site_coverage(aligned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("union_dates"),
         F.count("value").alias("valued_dates"),
     ).withColumn("coverage", F.lit(100.0) * F.col("valued_dates") / F.col("union_dates"))
+
+
+#: Pairs that a correlation needs, and the range below which values count as equal.
+LEAST_PAIRS, LEAST_RANGE = 3, 1e-12
+
+
+def correlation(series: DataFrame, ground: DataFrame) -> DataFrame:
+    """Per site and variable: pairs with the ground value of the same day, their correlation and least-squares line.
+
+    ``ground`` has the site's daily values as ``ground``.  The line gives the ground value from the satellite's.
+    All three figures are NULL with too few pairs, or if either side hardly varies.
+    """
+    x, y = F.col("value"), F.col("ground")
+    pairs = series.where(x.isNotNull()).join(ground.where(y.isNotNull()), [*SITE_KEY, "date"])
+    figures = pairs.groupBy(*SITE_KEY, "variable").agg(
+        F.count("*").alias("n"), F.covar_pop(x, y).alias("_xy"), F.regr_slope(y, x).alias("_slope"), F.regr_intercept(y, x).alias("_intercept"),
+        F.stddev_pop(x).alias("_x"), F.stddev_pop(y).alias("_y"),
+        F.least(F.max(x) - F.min(x), F.max(y) - F.min(y)).alias("_range"))
+    varied = (F.col("n") >= LEAST_PAIRS) & (F.col("_range") >= LEAST_RANGE)
+    return figures.select(
+        *SITE_KEY, "variable", "n", F.when(varied, clamp(F.col("_xy") / (F.col("_x") * F.col("_y")), -1.0, 1.0)).alias("correlation"),
+        F.when(varied, F.col("_slope")).alias("slope"), F.when(varied, F.col("_intercept")).alias("intercept"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loam.operators import attributes, daily, quality
+from loam.operators import attributes, daily, periods, quality
 from loam.sources.tables import Tables
 
 
@@ -13,6 +13,21 @@ def daily_statistic(spark: SparkSession, root: str, statistic: str = "mean") ->
     return daily.daily_statistic(Tables(spark, root).readings, statistic)
 
 
+def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days without a valid daily mean between two valid days."""
+    return periods.sensor_outages(daily_statistic(spark, root))
+
+
+def period_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly statistics of each sensor's daily means, percentiles included."""
+    return periods.period_statistics(daily_statistic(spark, root))
+
+
+def monthly_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """How unusually wet or dry each month was at each sensor."""
+    return periods.monthly_anomalies(daily_statistic(spark, root))
+
+
 def daily_all_statistics(spark: SparkSession, root: str) -> DataFrame:
     """All six masked daily statistics per sensor-day, computed in one pass."""
     return daily.daily_all_statistics(Tables(spark, root).readings)

@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 
 from loam.functions.geometry import wkt_point
 from loam.functions.soil import is_soil_moisture
-from loam.operators import catalog, daily, ledger, reshape, series, sites, terrain
+from loam.operators import catalog, daily, ledger, parameters, reshape, sites, terrain
 from loam.operators.sites import SITE_AGGREGATES, SITE_KEY
 from loam.plans.ground import spine_values
-from loam.plans.satellite import SATELLITE_VARIABLES, SERIES_VARIABLES, TERRAIN_VARIABLES, all_series
+from loam.plans.satellite import SATELLITE_VARIABLES, SERIES_VARIABLES, TERRAIN_VARIABLES, aligned_series
 from loam.sources import export
 from loam.sources.tables import SCHEMAS, Tables
 
 DAILY_JOB = "daily_extract"
 SITE_JOB = "site_aggregate"
 SATELLITE_JOB = "satellite_extract"
+PARAMETER_JOB = "multi_variable_extract"
 DAILY_COLUMNS = (
     "statistic", "continent", "network", "sensor_id", "station", "sensor_name", "latitude", "longitude", "date", "value",
 )
@@ -145,9 +146,8 @@ def _written_units(spark: SparkSession, path: str, file_format: str, unit_cols)
 # ---------------------------------------------------------------- site aggregation
 
 def site_rows(readings: DataFrame, sensors: DataFrame, completed: DataFrame | None = None,
-              overwrite: bool = False) -> DataFrame:
+              overwrite: bool = False, stats=daily.EXTRACT_STATISTICS) -> DataFrame:
     """Every statistic x site aggregate per site and day, with the site's station."""
-    stats = daily.EXTRACT_STATISTICS
     wide = spine_values(readings, sensors, stats)
     rolled = sites.site_rollup(wide, sensors, stats, SITE_AGGREGATES)
     unit = F.concat(F.col("statistic"), F.lit("/agg_"), F.col("aggregate"))
@@ -191,9 +191,11 @@ def run_site_aggregate(spark: SparkSession, readings: DataFrame, sensors: DataFr
 
 
 def read_site_tables(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
-    """The site list (site key and station) from the written ``mean/agg_mean`` site tables."""
-    df = export.read_output(spark, path, file_format)
-    df = df.where((F.col("statistic") == "mean") & (F.col("aggregate") == "mean"))
+    """The site list (site key and station) from the written site tables of statistic mean, aggregate mean.
+
+    Only their folder is read, so other tables may lie beside them.  Names stay the text that they are.
+    """
+    df = export.read_output(spark, f"{path.rstrip('/')}/statistic=mean/aggregate=mean", file_format, base=path)
     return df.select(
         "continent", "network", F.col("longitude").cast("double"), F.col("latitude").cast("double"), "station"
     ).distinct()
@@ -216,7 +218,7 @@ def satellite_rows(t: Tables, site_table: DataFrame, completed: DataFrame | None
     terrain_vars = [v for v in variables if v in TERRAIN_VARIABLES]
     parts = []
     if series_vars:
-        parts.append(series.align_dates(site_table, all_series(t, site_table), series_vars))
+        parts.append(aligned_series(t, site_table, series_vars))
     if terrain_vars:
         ter = terrain.station_terrain(site_table, t.dem)
         parts.append(ter.unpivot([*SITE_KEY, "station"], terrain_vars, "variable", "value").select(
@@ -250,6 +252,29 @@ def run_satellite_extract(spark: SparkSession, t: Tables, site_table: DataFrame,
     return _record(spark, status, out_path, ledger_path)
 
 
+# ---------------------------------------------------------------- several parameters
+
+def multi_variable_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Soil moisture, temperatures and precipitation side by side per station and day."""
+    t = Tables(spark, root)
+    return parameters.station_parameters(t.readings, t.sensors)
+
+
+def run_multi_variable_extract(spark: SparkSession, readings: DataFrame, sensors: DataFrame, out_path: str, ledger_path: str,
+                               file_format: str = "csv", overwrite: bool = False) -> DataFrame:
+    """Write one table of all parameters per (continent, network), record completions, return statuses."""
+    done = read_ledger(spark, ledger_path)
+    out_path = new_run_dir(out_path, PARAMETER_JOB)
+    unit = F.lit("parameters")
+    rows = ledger.drop_completed(parameters.station_parameters(readings, sensors), done, PARAMETER_JOB, unit, overwrite)
+    export.write_csv(rows, out_path, ("continent", "network"), ("station", "date")) if file_format == "csv" else rows.write.partitionBy(
+        "continent", "network").parquet(out_path)
+    written = _written_units(spark, out_path, file_format, ("continent", "network")).withColumn("unit", unit)
+    wanted = sensors.select("continent", "network", unit.alias("unit"))
+    status = ledger.unit_status(wanted, done, written, PARAMETER_JOB, overwrite)
+    return _record(spark, status, out_path, ledger_path)
+
+
 # ---------------------------------------------------------------- wide daily export
 
 def daily_wide_lines(readings: DataFrame, sensors: DataFrame, statistics=daily.EXTRACT_STATISTICS) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loam.operators import optical, radar, scenes, series, sites, terrain
+from loam.operators import optical, places, radar, scenes, series, sites, terrain
 from loam.operators.sites import SITE_KEY
 from loam.plans.ground import spine_values
+from loam.session import stored
 from loam.sources.tables import Tables
 
 # All series variables of the satellite job, optical first, in the job's order.
@@ -143,6 +144,14 @@ def all_series(t: Tables, site_table: DataFrame) -> DataFrame:
     return opt.unionByName(rad)
 
 
+def aligned_series(t: Tables, site_table: DataFrame, variables) -> DataFrame:
+    """Every site on every date of its network's union.
+
+    The series are stored first: both the dates and the values come from them, and the pixels are read once.
+    """
+    return series.align_dates(site_table, stored(all_series(t, site_table), "satellite_series"), variables)
+
+
 def union_dates(spark: SparkSession, root: str) -> DataFrame:
     """Distinct dates per network and variable with any site value."""
     t = Tables(spark, root)
@@ -152,8 +161,7 @@ def union_dates(spark: SparkSession, root: str) -> DataFrame:
 def align_dates(spark: SparkSession, root: str) -> DataFrame:
     """Every site on every date of its network's union, per variable."""
     t = Tables(spark, root)
-    site_table = sites.site_list(t.sensors)
-    return series.align_dates(site_table, all_series(t, site_table), ALIGNED_VARIABLES)
+    return aligned_series(t, sites.site_list(t.sensors), ALIGNED_VARIABLES)
 
 
 def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -180,6 +188,18 @@ def ground_satellite_matchup(spark: SparkSession, root: str) -> DataFrame:
     return out.join(slope, list(SITE_KEY), "left").select(*SITE_KEY, "date", "ground", "ndvi", "vv_gamma0", "slope")
 
 
+def satellite_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, how closely each satellite variable follows the ground's mean soil moisture."""
+    t = Tables(spark, root)
+    rolled = sites.site_rollup(spine_values(t.readings, t.sensors, ("mean",)), t.sensors, ("mean",), ("mean",))
+    return series.correlation(all_series(t, sites.site_list(t.sensors)), rolled.select(*SITE_KEY, "date", F.col("value").alias("ground")))
+
+
+def site_clusters(spark: SparkSession, root: str, distance_m: float = 250.0) -> DataFrame:
+    """Sites of a network within a short walk of each other, as one place."""
+    return places.site_clusters(Tables(spark, root).sensors, distance_m)
+
+
 def site_satellite_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per site and variable, the share of the network's satellite dates that carry a value."""
     return series.site_coverage(align_dates(spark, root))

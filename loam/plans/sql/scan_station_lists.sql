@@ -1,0 +1,9 @@
+-- Sites with soil-moisture lines, with the station of their first sensor.
+WITH measured AS (
+    SELECT DISTINCT sensor_id FROM readings WHERE replace(lower(trim(variable)), ' ', '_') = 'soil_moisture'
+)
+SELECT continent, network, longitude, latitude, arg_min(station, sensor_id) FILTER (WHERE station IS NOT NULL) AS station
+FROM sensors
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY 1, 2, 3, 4
+HAVING count(*) FILTER (WHERE sensor_id IN (SELECT sensor_id FROM measured)) > 0

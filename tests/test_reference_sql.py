@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loam.plans import catalog, ground, jobs, satellite
+from loam.plans import catalog, exports, ground, jobs, satellite
 from loam.plans.sql import reference_sql
 from tests.conftest import assert_same_rows
 
@@ -76,6 +76,11 @@ QUERIES = {
     "ground_satellite_matchup": satellite.ground_satellite_matchup,
     "coordinate_audit_summary": catalog.coordinate_audit_summary,
     "site_satellite_coverage": satellite.site_satellite_coverage,
+    "sensor_outages": ground.sensor_outages,
+    "period_statistics": ground.period_statistics,
+    "monthly_anomalies": ground.monthly_anomalies,
+    "multi_variable_extract": jobs.multi_variable_extract,
+    "geoparquet_metadata": exports.geoparquet_metadata,
 }
 ORDERED = {"station_series": ground.station_series}
 
