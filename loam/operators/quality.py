@@ -17,17 +17,19 @@ from loam.operators.daily import (
 
 
 def dataset_overview(readings: DataFrame) -> DataFrame:
-    """Size and time extent of each network's soil-moisture observations."""
-    rows = soil_moisture_rows(readings).select("continent", "network", "sensor_id", "ts", "value").distinct()
-    per_network = rows.groupBy("continent", "network").agg(
-        F.countDistinct("sensor_id").alias("sensors"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.countDistinct("ts").alias("time_points"),
-    )
-    return per_network.select(
-        "continent", "network", "sensors", "rows", "first_ts", "last_ts", "time_points",
+    """Size and time extent of each network's soil-moisture observations.
+
+    Rows are counted per time point first, so the distinct time points are plain rows afterwards; the sensors
+    come from a pass that leaves one row for each of them.
+    """
+    rows = soil_moisture_rows(readings)
+    network = ["continent", "network"]
+    points = rows.select(*network, "sensor_id", "ts", "value").distinct().groupBy(*network, "ts").agg(F.count("*").alias("n"))
+    per_network = points.groupBy(*network).agg(
+        F.sum("n").alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("time_points"))
+    sensors = rows.select(*network, "sensor_id").distinct().groupBy(*network).agg(F.count("sensor_id").alias("sensors"))
+    return per_network.join(sensors, network).select(
+        *network, "sensors", "rows", "first_ts", "last_ts", "time_points",
         F.to_date("first_ts").alias("first_date"),
         F.to_date("last_ts").alias("last_date"),
         (F.datediff(F.to_date("last_ts"), F.to_date("first_ts")) + 1).cast("int").alias("span_days"),

@@ -1,12 +1,11 @@
 """Incremental upsert of the daily statistics table.
 
-The table lives in a folder of versions plus a small state table holding the
-current version and the ``received_at`` high-water mark.  A merge takes the
-lines received after the mark, finds the sensor-days they touch, recomputes
-those days from all their lines, and writes a new version made of the
-untouched old rows plus the recomputed ones.  The state is written only after
-the new version has committed, so a failed merge leaves the previous version
-current, and rerunning a finished merge finds no new lines and changes nothing.
+The table lives in a folder of versions plus a small state table.  A version holds only the months that its
+merge touched; a month's rows are those of the latest version that has it.  A merge takes the lines received
+after the ``received_at`` high-water mark, finds the sensor-days they touch, recomputes those days from all
+their lines, and writes their months anew.  The state row, which names the version, its months and the new
+mark, is written only after the version has committed, so a failed merge leaves the table as it was, and
+rerunning a finished merge finds no new lines and changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -28,7 +27,14 @@ STATE_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("high_water", T.TimestampType()),
     T.StructField("written_at", T.TimestampType()),
+    T.StructField("months", T.ArrayType(T.IntegerType())),
 ])
+ROWS = "sensor_id long, date date, statistic string, value double"
+
+
+def month_number(date: str = "date") -> Column:
+    """Calendar month as a number such as 202012, the name of its folder."""
+    return (F.year(date) * 100 + F.month(date)).alias("month")
 
 
 class DailyTable:
@@ -38,26 +44,31 @@ class DailyTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _state(self):
+    def _states(self) -> list:
+        """One row for each merge so far, the latest last."""
         try:
-            rows = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/_state").orderBy(
-                F.desc("written_at")).limit(1).collect()
+            return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/_state").orderBy("written_at").collect()
         except AnalysisException:  # no state yet: the table has never been written
-            return None
-        return rows[0] if rows else None
+            return []
 
-    def read(self) -> DataFrame:
-        state = self._state()
-        if state is None:
+    def read(self, months: list[int] | None = None) -> DataFrame:
+        """The current rows, of all months or only of some."""
+        states = self._states()
+        if not states:
             raise RuntimeError(f"no committed version under {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{state['version']}")
+        version = {month: state["version"] for state in states for month in state["months"]}
+        paths = [f"{self.path}/{v}/month={m}" for m, v in version.items() if months is None or m in months]
+        return self.spark.read.schema(ROWS).parquet(*paths) if paths else self.spark.createDataFrame([], ROWS)
 
     def _commit(self, df: DataFrame, high_water) -> None:
         version = f"v-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(f"{self.path}/{version}")
-        state = self.spark.createDataFrame(
-            [(version, high_water, datetime.now())], STATE_SCHEMA
-        )
+        # A month of many sensors is written by several tasks.
+        df.withColumn("month", month_number()).repartitionByRange("month", "sensor_id").write.partitionBy("month").parquet(f"{self.path}/{version}")
+        try:
+            months = [r[0] for r in self.spark.read.parquet(f"{self.path}/{version}").select("month").distinct().collect()]
+        except AnalysisException:  # no rows, no files
+            months = []
+        state = self.spark.createDataFrame([(version, high_water, datetime.now(), months)], STATE_SCHEMA)
         state.write.mode("append").parquet(f"{self.path}/_state")
 
     def initialize(self, readings: DataFrame, cutoff: datetime) -> None:
@@ -66,10 +77,10 @@ class DailyTable:
 
     def merge(self, all_readings: DataFrame) -> int:
         """Fold in lines received at or after the mark; returns their number.  The mark moves past the latest of them."""
-        state = self._state()
-        if state is None:
+        states = self._states()
+        if not states:
             raise RuntimeError("initialize the table before merging")
-        new = all_readings.where(F.col("received_at") >= F.lit(state["high_water"]))
+        new = all_readings.where(F.col("received_at") >= F.lit(states[-1]["high_water"]))
         stats = new.agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("hw")).first()
         if stats["n"] == 0:
             return 0
@@ -79,7 +90,8 @@ class DailyTable:
         upto = all_readings.where(F.col("received_at") < F.lit(mark))
         lines = upto.withColumn("date", F.to_date("ts")).join(touched, list(KEY), "left_semi").drop("date")
         recomputed = daily.daily_all_statistics(lines)
-        kept = self.read().join(touched, list(KEY), "left_anti")
+        months = [r[0] for r in touched.select(month_number()).distinct().collect()]
+        kept = self.read(months).join(touched, list(KEY), "left_anti")
         self._commit(kept.unionByName(recomputed), mark)
         return int(stats["n"])
 

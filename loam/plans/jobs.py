@@ -12,9 +12,10 @@ Each job has two faces:
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.functions.geometry import wkt_point
@@ -114,6 +115,24 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
         return None
 
 
+def _write_units(rows: DataFrame, out_path: str, file_format: str, unit_cols, order_cols) -> DataFrame:
+    """Write all units in one job; if that fails, each on its own, so that only faulty ones are lost.
+
+    Returns the units that failed, with the reason as ``message``.
+    """
+    spark, failed = rows.sparkSession, []
+    try:
+        export.export(rows, out_path, file_format, unit_cols, order_cols)
+    except PySparkException:
+        for unit in rows.select(*unit_cols).distinct().collect():
+            own = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(unit[c])) for c in unit_cols])
+            try:
+                export.export(rows.where(own), out_path, file_format, unit_cols, order_cols, mode="append")
+            except PySparkException as e:
+                failed.append((*unit, str(e).strip().split("\n")[0][:500]))
+    return spark.createDataFrame(failed, ", ".join(f"{c} string" for c in (*unit_cols, "message")))
+
+
 def run_daily_extract(spark: SparkSession, readings: DataFrame, sensors: DataFrame, out_path: str,
                       ledger_path: str, file_format: str = "csv", overwrite: bool = False,
                       statistics=daily.EXTRACT_STATISTICS) -> DataFrame:
@@ -121,15 +140,13 @@ def run_daily_extract(spark: SparkSession, readings: DataFrame, sensors: DataFra
     done = read_ledger(spark, ledger_path)
     out_path = new_run_dir(out_path, DAILY_JOB)
     rows = daily_rows(readings, sensors, done, overwrite, statistics)
-    rows = rows.withColumn("geometry", wkt_point(F.col("longitude"), F.col("latitude")))
     unit_cols = ("statistic", "continent", "network")
     if file_format.lower() == "csv":
-        export.write_csv(rows, out_path, unit_cols, ("sensor_id", "date"))
-    else:
-        export.export(rows.drop("geometry"), out_path, file_format, unit_cols, ("sensor_id", "date"))
+        rows = rows.withColumn("geometry", wkt_point(F.col("longitude"), F.col("latitude")))
+    failed = _write_units(rows, out_path, file_format, unit_cols, ("sensor_id", "date")).withColumnRenamed("statistic", "unit")
     written = _written_units(spark, out_path, file_format, unit_cols).withColumnRenamed("statistic", "unit")
     wanted = daily_units(sensors.select("continent", "network").distinct(), statistics)
-    status = ledger.unit_status(wanted, done, written, DAILY_JOB, overwrite)
+    status = ledger.unit_status(wanted, done, written, DAILY_JOB, overwrite, failed=failed)
     return _record(spark, status, out_path, ledger_path)
 
 
@@ -178,15 +195,14 @@ def run_site_aggregate(spark: SparkSession, readings: DataFrame, sensors: DataFr
     out_path = new_run_dir(out_path, SITE_JOB)
     rows = site_rows(readings, sensors, done, overwrite)
     unit_cols = ("statistic", "aggregate", "continent", "network")
-    export.export(rows, out_path, file_format, unit_cols, ("longitude", "latitude", "date"))
-    written = _written_units(spark, out_path, file_format, unit_cols).select(
-        "continent", "network", F.concat(F.col("statistic"), F.lit("/agg_"), F.col("aggregate")).alias("unit")
-    )
+    unit = F.concat(F.col("statistic"), F.lit("/agg_"), F.col("aggregate")).alias("unit")
+    failed = _write_units(rows, out_path, file_format, unit_cols, ("longitude", "latitude", "date")).select("continent", "network", unit, "message")
+    written = _written_units(spark, out_path, file_format, unit_cols).select("continent", "network", unit)
     stats = daily.EXTRACT_STATISTICS
     units = [f"{s}/agg_{a}" for s in stats for a in SITE_AGGREGATES]
     nets = sensors.select("continent", "network").distinct()
     wanted = nets.select("continent", "network", F.explode(F.array(*[F.lit(u) for u in units])).alias("unit"))
-    status = ledger.unit_status(wanted, done, written, SITE_JOB, overwrite)
+    status = ledger.unit_status(wanted, done, written, SITE_JOB, overwrite, failed=failed)
     return _record(spark, status, out_path, ledger_path)
 
 
@@ -244,11 +260,11 @@ def run_satellite_extract(spark: SparkSession, t: Tables, site_table: DataFrame,
     out_path = new_run_dir(out_path, SATELLITE_JOB)
     rows = satellite_rows(t, site_table, done, overwrite, variables)
     unit_cols = ("continent", "variable", "network")
-    export.export(rows, out_path, file_format, unit_cols, ("longitude", "latitude", "date"))
+    failed = _write_units(rows, out_path, file_format, unit_cols, ("longitude", "latitude", "date")).withColumnRenamed("variable", "unit")
     written = _written_units(spark, out_path, file_format, unit_cols).withColumnRenamed("variable", "unit")
     nets = site_table.select("continent", "network").distinct()
     wanted = nets.select("continent", "network", F.explode(F.array(*[F.lit(v) for v in variables])).alias("unit"))
-    status = ledger.unit_status(wanted, done, written, SATELLITE_JOB, overwrite, empty_message="no sites")
+    status = ledger.unit_status(wanted, done, written, SATELLITE_JOB, overwrite, empty_message="no sites", failed=failed)
     return _record(spark, status, out_path, ledger_path)
 
 
@@ -261,17 +277,16 @@ def multi_variable_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_multi_variable_extract(spark: SparkSession, readings: DataFrame, sensors: DataFrame, out_path: str, ledger_path: str,
-                               file_format: str = "csv", overwrite: bool = False) -> DataFrame:
-    """Write one table of all parameters per (continent, network), record completions, return statuses."""
+                               overwrite: bool = False) -> DataFrame:
+    """Write one CSV table of all parameters per (continent, network), record completions, return statuses."""
     done = read_ledger(spark, ledger_path)
     out_path = new_run_dir(out_path, PARAMETER_JOB)
     unit = F.lit("parameters")
     rows = ledger.drop_completed(parameters.station_parameters(readings, sensors), done, PARAMETER_JOB, unit, overwrite)
-    export.write_csv(rows, out_path, ("continent", "network"), ("station", "date")) if file_format == "csv" else rows.write.partitionBy(
-        "continent", "network").parquet(out_path)
-    written = _written_units(spark, out_path, file_format, ("continent", "network")).withColumn("unit", unit)
+    failed = _write_units(rows, out_path, "csv", ("continent", "network"), ("station", "date")).withColumn("unit", unit)
+    written = _written_units(spark, out_path, "csv", ("continent", "network")).withColumn("unit", unit)
     wanted = sensors.select("continent", "network", unit.alias("unit"))
-    status = ledger.unit_status(wanted, done, written, PARAMETER_JOB, overwrite)
+    status = ledger.unit_status(wanted, done, written, PARAMETER_JOB, overwrite, failed=failed)
     return _record(spark, status, out_path, ledger_path)
 
 

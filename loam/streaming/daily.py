@@ -12,15 +12,13 @@ folder, so a restarted query resumes without counting a line twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loam.functions.soil import is_soil_moisture, mask_invalid, nan_to_null
 from loam.sources.tables import SCHEMAS
 
 STREAM_STATISTICS = ("mean", "median", "std")
-# Deliveries arrive up to 60 days late; a 61-day watermark loses none of them.
-DEFAULT_WATERMARK = "61 days"
 
 
 def event_time(ts_ntz):
@@ -31,7 +29,19 @@ def event_time(ts_ntz):
     )
 
 
-def daily_statistics_stream(readings: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+def greatest_lateness(deliveries: DataFrame) -> int:
+    """Days by which a line can lag behind earlier files of a Parquet source, for a watermark that loses none.
+
+    One row a file is enough: its earliest line against the latest one of all files before it.
+    """
+    seconds = F.unix_seconds(event_time(F.col("ts")))
+    files = deliveries.groupBy("_metadata.file_modification_time", "_metadata.file_path").agg(F.min(seconds).alias("first"), F.max(seconds).alias("last"))
+    before = Window.orderBy("file_modification_time", "file_path").rowsBetween(Window.unboundedPreceding, -1)
+    late = files.select((F.max("last").over(before) - F.col("first")).alias("late")).agg(F.max("late")).first()[0]
+    return max(late or 0, 0) // 86_400 + 1
+
+
+def daily_statistics_stream(readings: DataFrame, watermark: str) -> DataFrame:
     """Streaming daily mean, median and population std per sensor (masked after aggregation).
 
     The watermark is taken over every delivered line, whatever its variable,
@@ -60,16 +70,19 @@ def daily_statistics_stream(readings: DataFrame, watermark: str = DEFAULT_WATERM
 
 
 def start_daily_stream(spark: SparkSession, source_path: str, output_path: str, checkpoint_path: str,
-                       watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int = 1):
+                       watermark: str | None = None, max_files_per_trigger: int = 1):
     """Run the daily statistics over Parquet files arriving in ``source_path`` until they are all processed.
 
-    Closed days are appended to the Parquet table at ``output_path``.  The
+    Closed days are appended to the Parquet table at ``output_path``.  Without a
+    ``watermark`` it is long enough for every line of the files present.  The
     query processes every file present (including the no-data batch that
     emits days closed by the final watermark) and then stops, so it can be
     scheduled like a batch job and resumed from its checkpoint.  Returns the
     stopped ``StreamingQuery``; its ``recentProgress`` holds the per-batch
     counts of late lines dropped.
     """
+    if watermark is None:
+        watermark = f"{greatest_lateness(spark.read.schema(SCHEMAS['readings']).parquet(source_path))} days"
     source = (
         spark.readStream.schema(SCHEMAS["readings"]).option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_path)

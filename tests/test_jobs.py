@@ -216,3 +216,37 @@ def test_stream_counts_lines_after_their_day_closed(spark, tmp_path):
     days = {r["date"].isoformat(): r for r in spark.read.parquet(out).collect()}
     assert abs(days["2020-01-01"]["mean"] - 0.3) < 1e-12  # the late 0.9 is not folded in
     assert late_lines_dropped(query) >= 1
+
+
+def test_a_failed_unit_leaves_the_others_alone(spark, sf0001, tmp_path):
+    """One network's rows cannot be computed (a made-up fault); it alone fails, and a later run completes it."""
+    t = Tables(spark, sf0001)
+    bad = t.sensors.join(jobs.soil_networks(t.readings), ["continent", "network"]).agg(F.min("network")).first()[0]
+    faulty = t.sensors.withColumn("station", F.when(F.col("network") == bad, F.raise_error(F.lit("made-up fault")).cast("string")).otherwise(F.col("station")))
+
+    def run(sensors):
+        done = jobs.run_multi_variable_extract(spark, t.readings, sensors, str(tmp_path / "out"), str(tmp_path / "ledger")).collect()
+        return {r["network"]: (r["status"], r["message"]) for r in done}
+
+    first = run(faulty)
+    assert first[bad][0] == "failed" and "made-up fault" in first[bad][1]
+    assert {status for network, (status, _) in first.items() if network != bad} == {"success"}
+    second = run(t.sensors)
+    assert second[bad] == ("success", None) and {s for n, (s, _) in second.items() if n != bad} == {"skipped"}
+
+
+def test_a_merge_writes_only_the_months_it_touches(spark, tmp_path):
+    from loam.sources.tables import SCHEMAS
+
+    def lines(*rows):
+        # made-up readings: (ts, value, received_at)
+        return spark.createDataFrame([(1, "e", "n", "soil_moisture", ts, v, None, None, at) for ts, v, at in rows], SCHEMAS["readings"])
+
+    old = [(datetime(2020, m, 5), 0.1 * m, datetime(2020, m, 6)) for m in (1, 2, 3)]
+    table = DailyTable(spark, str(tmp_path / "t"))
+    table.initialize(lines(*old), datetime(2020, 4, 1))
+    assert table.merge(lines(*old, (datetime(2020, 2, 5, 1), 0.4, datetime(2020, 4, 2)))) == 1
+    versions = sorted(sorted(p.name for p in v.glob("month=*")) for v in (tmp_path / "t").glob("v-*"))
+    assert versions == [["month=202001", "month=202002", "month=202003"], ["month=202002"]]
+    means = {r["date"].month: r["value"] for r in table.read().where("statistic = 'mean'").collect()}
+    assert [round(means[m], 9) for m in (1, 2, 3)] == [0.1, 0.3, 0.3]
