@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loam.llm.centroids import matrix
+from loam.operators.daily import spread
 
 #: Upper nodes: one for so many candidates, and no more than that; they are sent to all tasks.
 CANDIDATES_A_POINT, MOST_POINTS = 256, 1024
@@ -106,7 +107,7 @@ class CoverTree:
         lowest and highest score that count.
         """
         columns = ["query", "own", "label", "same", "low", "high", "vector"]
-        queries = queries.select(*columns)
+        queries = spread(queries.select(*columns), "query")  # small rows, of which many are made below
         routed = queries.mapInArrow(self._route(most), queries.withColumns({"least": F.lit(0).cast("long"), "block": F.lit(0).cast("long")}).schema)
         parts = queries.count() // ANCHOR_ROWS + 1
         routed = routed.withColumn("part", F.pmod(F.xxhash64("query"), F.lit(parts)))
