@@ -97,3 +97,13 @@ def correlation(series: DataFrame, ground: DataFrame) -> DataFrame:
     return figures.select(
         *SITE_KEY, "variable", "n", F.when(varied, clamp(F.col("_xy") / (F.col("_x") * F.col("_y")), -1.0, 1.0)).alias("correlation"),
         F.when(varied, F.col("_slope")).alias("slope"), F.when(varied, F.col("_intercept")).alias("intercept"))
+
+
+def monthly_matchup(daily: DataFrame) -> DataFrame:
+    """Per site and month, ground soil moisture beside NDVI and radar gamma0, each over the days that have both."""
+    def paired(column: str, name: str):
+        some = F.col(column).isNotNull()
+        return F.count(column).alias(f"{name}_days"), F.avg(column).alias(column), F.avg(F.when(some, F.col("ground"))).alias(f"ground_{name}")
+
+    return daily.groupBy(*SITE_KEY, F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("days"), F.avg("ground").alias("ground"), *paired("ndvi", "ndvi"), *paired("vv_gamma0", "gamma0"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loam.functions.geometry import wkt_point
@@ -74,3 +74,25 @@ def site_rollup(daily: DataFrame, sensors: DataFrame, statistics, aggregates=SIT
         F.substring_index("unit", "|", -1).alias("aggregate"),
         *SITE_KEY, "date", "value", "n_sensors",
     )
+
+
+#: Days need so many sites and so wet an average to compare sites; ranked sites need so many days.
+LEAST_SITES, LEAST_AVERAGE, LEAST_DAYS = 3, 0.001, 30
+
+
+def representative_sites(rolled: DataFrame) -> DataFrame:
+    """How closely each site follows its network's average: mean and spread of its relative difference, and its position.
+
+    ``rolled`` has one ``value`` for each site and date.  The site with the smallest root of both squares comes first.
+    """
+    same_day = Window.partitionBy("continent", "network", "date")
+    compared = rolled.where("value is not null").select(
+        *SITE_KEY, "value", F.avg("value").over(same_day).alias("average"), F.count("*").over(same_day).alias("sites")).where(
+        (F.col("sites") >= LEAST_SITES) & (F.col("average") >= LEAST_AVERAGE))
+    difference = (F.col("value") - F.col("average")) / F.col("average")
+    scored = compared.groupBy(*SITE_KEY).agg(
+        F.count("*").alias("days"), F.avg(difference).alias("bias"), F.stddev_pop(difference).alias("spread")).withColumn(
+        "score", F.hypot("bias", "spread"))
+    ranked = F.col("days") >= LEAST_DAYS
+    order = Window.partitionBy("continent", "network", ranked).orderBy("score", "longitude", "latitude")
+    return scored.withColumn("position", F.when(ranked, F.row_number().over(order)))

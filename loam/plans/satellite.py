@@ -195,6 +195,17 @@ def satellite_correlation(spark: SparkSession, root: str) -> DataFrame:
     return series.correlation(all_series(t, sites.site_list(t.sensors)), rolled.select(*SITE_KEY, "date", F.col("value").alias("ground")))
 
 
+def monthly_site_matchup(spark: SparkSession, root: str) -> DataFrame:
+    """Ground soil moisture, NDVI and radar backscatter by month, for comparison over seasons."""
+    return series.monthly_matchup(ground_satellite_matchup(spark, root))
+
+
+def representative_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Each network's sites by how closely they follow its average."""
+    t = Tables(spark, root)
+    return sites.representative_sites(sites.site_rollup(spine_values(t.readings, t.sensors, ("mean",)), t.sensors, ("mean",), ("mean",)))
+
+
 def site_clusters(spark: SparkSession, root: str, distance_m: float = 250.0) -> DataFrame:
     """Sites of a network within a short walk of each other, as one place."""
     return places.site_clusters(Tables(spark, root).sensors, distance_m)

@@ -39,6 +39,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("archive", _S), ("file_path", _S), ("member_no", _I), ("line_no", _I),
         ("is_dir", _B), ("line", _S),
     ),
+    # Zip archives of station files as delivered.
+    "archive_files": _schema(("archive", _S), ("delivered_at", _TS), ("content", T.BinaryType())),
     "optical_scenes": _schema(
         ("scene_id", _S), ("time_start", _TS), ("cloudy_pixel_percentage", _D),
         ("min_lon", _D), ("min_lat", _D), ("max_lon", _D), ("max_lat", _D),

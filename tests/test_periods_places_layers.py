@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from loam.operators import periods
 from loam.operators.parameters import station_parameters
 from loam.operators.places import site_clusters
-from loam.operators.series import correlation
+from loam.operators.series import correlation, monthly_matchup
+from loam.operators.sites import representative_sites
 from loam.plans import jobs, satellite
 from loam.sources.export import with_wkb, write_csv, write_geoparquet
 from loam.sources.geoparquet import folder_name, folder_value, read_layers, write_layer
@@ -167,3 +168,22 @@ def test_aligned_series_read_the_pixels_once(spark, sf0001):
     assert [plan.count(f"{band}#") > 0 for band in ("QA60", "VV")] == [True, True]
     aligned = satellite.align_dates(spark, sf0001)
     assert not [f for f in aligned.inputFiles() if "_pixels" in f]
+
+
+def test_sites_that_follow_their_network(spark):
+    key = "continent string, network string, longitude double, latitude double, date date, value double"
+    days = [date(2020, 1, 1 + d) for d in range(30)]
+    rows = [("c", "n", float(x), 0.0, d, v) for d in days for x, v in ((1, 0.1), (2, 0.2), (3, 0.3))]
+    rows += [("c", "n", 4.0, 0.0, days[0], None), ("c", "two sites", 1.0, 0.0, days[0], 0.1), ("c", "two sites", 2.0, 0.0, days[0], 0.1)]
+    rows += [("c", "short", float(x), 0.0, days[0], 0.1) for x in (1, 2, 3)]
+    found = {(r.network, r.longitude): r for r in representative_sites(spark.createDataFrame(rows, key)).collect()}
+    assert set(found) == {(n, x) for n in ("n", "short") for x in (1.0, 2.0, 3.0)}
+    assert [found["n", x].bias for x in (1.0, 2.0, 3.0)] == pytest.approx([-0.5, 0, 0.5])
+    assert found["n", 2.0].position == 1 and {found["n", x].position for x in (1.0, 3.0)} == {2, 3} and found["short", 1.0].position is None
+
+
+def test_months_pair_the_days_that_have_both(spark):
+    columns = "continent string, network string, longitude double, latitude double, date date, ground double, ndvi double, vv_gamma0 double"
+    rows = [("c", "n", 1.0, 2.0, date(2020, 5, 3), 0.1, 0.5, None), ("c", "n", 1.0, 2.0, date(2020, 5, 9), 0.3, None, 0.02)]
+    row, = monthly_matchup(spark.createDataFrame(rows, columns)).collect()
+    assert row.month == date(2020, 5, 1) and tuple(row)[5:] == pytest.approx((2, 0.2, 1, 0.5, 0.1, 1, 0.02, 0.3))
