@@ -148,5 +148,5 @@ def test_quality_without_ids_and_with_repeated_ones(spark, make_docs, sentences)
 def test_addresses_with_many_zeros(spark, make_docs):
     """Made-up addresses: zeros in front don't count, however many there are."""
     texts = ["at 1.2.3." + "0" * 5000, "at 1.2.3." + "0" * 5000 + "256", "at 010.0.0.1 now", "at 1.2.3.0256"]
-    spans = {r.doc_id: [s.kind for s in r.spans if s.base] for r in find_personal_data(make_docs(texts)).collect()}
+    spans = {r.doc_id: [s.kind for s in r.spans if s.base] for r in rules.find_personal_data(make_docs(texts)).collect()}
     assert [("ip" in spans[i]) for i in range(4)] == [True, False, True, False]
