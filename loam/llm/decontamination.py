@@ -158,14 +158,28 @@ def _answer(text: str, n: int) -> int:
     return len(text.rsplit("?", 1)[1].split()) if "?" in text and text.rsplit("?", 1)[1].strip() else max(1, n // 5)
 
 
+def _most_cosine(place: np.ndarray, weight: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """No window has a larger cosine than this with any passage: the root of the known terms' share of its squared length.
+
+    A term that occurs n times adds n * n times its squared weight: one for each occurrence and two for
+    each pair.  Known terms count with all pairs less than a window apart, unknown ones without pairs.
+    """
+    pairs = np.zeros(len(place))
+    for apart in range(1, min(WINDOW, len(place))):
+        pairs[apart:] += place[apart:] == place[:-apart]
+    squares = weight.astype(float) ** 2
+    known = np.concatenate([[0], np.cumsum(np.where(place >= 0, squares * (1 + 2 * pairs), 0))])
+    unknown = np.concatenate([[0], np.cumsum(np.where(place < 0, squares, 0))])
+    known, unknown = known[end] - known[start], unknown[end] - unknown[start]
+    return np.sqrt(known / np.maximum(known + unknown, 1e-12)) + 1e-6
+
+
 def _search_block(codes, bounds, index, rarity, basis, latent, least, item, item_words, answers):
     place = index.find(codes)
     weight = rarity[(codes % np.uint64(BUCKETS)).astype(np.int64)]
     square = np.concatenate([[0], np.cumsum(weight.astype(float) ** 2)])
-    known = np.concatenate([[0], np.cumsum(np.where(place >= 0, weight, 0).astype(float) ** 2)])
     row, start, end = _windows(bounds)
-    # Repeated words weigh more than the sums say, which the factor allows for.
-    some = np.flatnonzero((known[end] - known[start]) * 1.5 >= least.min() ** 2 * (square[end] - square[start]))
+    some = np.flatnonzero(_most_cosine(place, weight, start, end) >= least.min())
     candidates: dict[tuple[int, int], tuple[float, list[int]]] = {}
     for part in np.array_split(some, len(some) // 1000 + 1):
         a, b = start[part], end[part]

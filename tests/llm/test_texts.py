@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import random
 import re
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loam.llm import personal_data as rules
 from loam.llm.byte_pairs import SPLIT, decode_ids, default_ranks_path, encode_texts, read_ranks
-from loam.llm.decontamination import find_benchmark_items, longest_common_subsequence
+from loam.llm.decontamination import WINDOW, _most_cosine, find_benchmark_items, longest_common_subsequence
 from loam.llm.languages import identify_languages
 from loam.llm.ppm import MARK, Scorer, Trie, training_strings
 from loam.llm.quality import score_quality
@@ -79,12 +80,61 @@ def test_tokens_equal_the_public_encoder_and_decode_to_the_text(make_docs, sente
     assert all(bytes(r["decoded"]).decode() == (texts[r["doc_id"]] or "") for r in rows)
 
 
+def fits(kind, found):
+    """What a match of a strict pattern must hold beyond its spelling."""
+    if kind in ("email", "ip"):
+        return kind == "email" or all(int(part) <= 255 for part in found.split("."))
+    digits = [int(c) for c in found if c in "0123456789"]
+    if kind == "phone":
+        return 10 <= len(digits) <= 15
+    doubled = [sum(divmod(2 * d, 10)) if k % 2 else d for k, d in enumerate(reversed(digits))]
+    return 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+
 def simple_spans(text):
     """The strict patterns as plain searches."""
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
-    found = [(k, m.start(), m.end()) for k, p in patterns.items() for m in re.finditer(p, text) if k == "email" or rules._valid(k, m[0])]
-    return sorted(found, key=lambda x: (x[1], rules.KINDS.index(x[0])))
+    found = [(k, m.start(), m.end()) for k, p in patterns.items() for m in re.finditer(p, text) if fits(k, m[0])]
+    return sorted(found, key=lambda x: (x[1], ("email", "ip", "card", "phone").index(x[0])))
+
+
+@pytest.fixture(scope="module")
+def labeller():
+    return rules.SequenceLabeller()
+
+
+def test_likeliest_states_equal_a_search_of_all_paths(labeller):
+    rng = np.random.default_rng(7)
+    for length in (1, 2, 3, 4):
+        scores = rng.normal(0, 3, (length, labeller.states))
+        totals = {}
+        for path in itertools.product(range(labeller.states), repeat=length):
+            steps = list(zip(path, path[1:]))
+            if not any(labeller.barred[a, b] for a, b in steps):
+                totals[path] = sum(scores[t, s] for t, s in enumerate(path)) + sum(labeller.moves[a, b] for a, b in steps)
+        assert tuple(labeller.label([scores])[0].tolist()) == max(totals, key=totals.get)
+
+
+def test_stretches_have_the_states_of_the_whole_text(labeller):
+    rng = random.Random(8)
+    # made-up words and numbers
+    words = [*"call me at the office or ask her on and then , ( )".split(), "(702)", "555-0133", "+1", "192.0.2.9", "x@ex.org", "2019", "4111", "3.0."]
+    texts = [[rng.choice(words[: rng.choice((14, 22))]) for _ in range(rng.randint(0, 60))] for _ in range(300)]
+    assert np.allclose(labeller.scores(texts), np.concatenate([labeller.weights[labeller.features(t)].sum(axis=1) for t in texts if t]))
+    found = [np.zeros(len(t), int) for t in texts]
+    for i, first, states in labeller.stretches(texts):
+        found[i][first : first + len(states)] = states
+    sure = 0
+    for text, states in zip(texts, found):
+        scores = labeller.scores([text])
+        whole = labeller.label([scores])[0]
+        outside = labeller.surely_outside(scores)
+        sure += outside.sum()
+        assert not whole[outside].any()
+        hinted = np.array([any(c in "0123456789@" for c in w) for w in text], bool)
+        assert (whole[hinted] == states[hinted]).all()
+    assert sure > 1000
 
 
 def test_personal_data(make_docs):
@@ -116,6 +166,37 @@ def test_benchmark_items_also_when_reworded(spark, make_docs, sentences):
     assert find_benchmark_items(make_docs(texts), benchmark.where("false")).count() == 0
 
 
+def test_windows_are_left_out_by_a_true_bound():
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        n = int(rng.integers(1, 90))
+        place = rng.integers(-3, rng.integers(1, 12), n)
+        weight = rng.random(12)[place]
+        start = np.arange(0, n, 7)
+        end = np.minimum(start + WINDOW, n)
+        for a, b, most in zip(start, end, _most_cosine(place, weight, start, end)):
+            squares = {p: weight[a:b][place[a:b] == p].sum() ** 2 for p in set(place[a:b].tolist())}
+            assert most**2 >= sum(v for p, v in squares.items() if p >= 0) / sum(squares.values())
+
+
+@pytest.mark.parametrize("changed, least", [(0, 40), (3, 40), (6, 36)])
+def test_share_of_reworded_items_that_are_found(spark, make_docs, changed, least):
+    """Forty invented items of thirty words, a number of which are replaced in the documents."""
+    rng = random.Random(10)
+    words = ["".join(rng.choice("aeioustrnl") for _ in range(rng.randint(3, 9))) for _ in range(3000)]
+    items = [[rng.choice(words) for _ in range(30)] for _ in range(40)]
+    texts = []
+    for item in items:
+        item = list(item)
+        for k in rng.sample(range(30), changed):
+            item[k] = rng.choice(words)
+        texts.append(" ".join([*rng.choices(words, k=50), *item, *rng.choices(words, k=50)]))
+    texts += [" ".join(rng.choices(words, k=100)) for _ in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_benchmark_items(make_docs(texts), benchmark).collect()}
+    assert all(a == b for a, b in found) and len(found) >= least
+
+
 def test_longest_common_subsequence():
     rng = np.random.default_rng(6)
     for _ in range(200):
