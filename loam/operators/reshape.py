@@ -8,6 +8,10 @@ rendering per row avoids a driver-side pivot over thousands of dates.
 
 from __future__ import annotations
 
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +20,10 @@ from loam.functions.geometry import plain_number, wkt_point
 from loam.operators.attributes import STATIC_COLUMNS, normalized_path
 from loam.sources.export import csv_field
 
+#: Cells of a wide table that are turned into rows at a time.
+MOST_CELLS = 1 << 20
+
+
 def pivot_dates(long: DataFrame, keys, date_col: str = "date", value_col: str = "value") -> DataFrame:
     """Long -> wide DataFrame with one ``yyyy-MM-dd`` column per date, sorted.
 
@@ -27,26 +35,41 @@ def pivot_dates(long: DataFrame, keys, date_col: str = "date", value_col: str =
     return keyed.groupBy(*keys).pivot("_d", dates).agg(F.first(value_col))
 
 
+def _as_date(name: str) -> date | None:
+    try:
+        return date.fromisoformat(name) if len(name) == 10 else None
+    except ValueError:
+        return None
+
+
 def unpivot_dates(wide: DataFrame, ids, name_col: str = "date", value_col: str = "value") -> DataFrame:
-    """Wide -> long: numeric columns become rows, names parsed as dates, empty cells dropped.
+    """Wide -> long: numeric columns named ``yyyy-MM-dd`` become rows, empty cells are dropped.
 
-    Non-numeric columns such as a WKT ``geometry`` cannot hold daily values and
-    are left out; a numeric column whose name is not a date yields no rows.
-    The cells are zipped with their names into one array and exploded - one
-    generator over thousands of columns plans far faster than an ``Expand``
-    with one projection per column.
+    Columns with other names or types cannot hold daily values and are not even read.  The cells are
+    turned in Arrow batches: an expression over thousands of columns takes far longer to plan and compile
+    than to run.
     """
-    numeric = [
-        f.name for f in wide.schema.fields
-        if f.name not in set(ids) and isinstance(f.dataType, (T.DoubleType, T.FloatType, T.LongType, T.IntegerType))
-    ]
-    names = F.array(*[F.lit(c) for c in numeric])
-    cells = F.array(*[F.col(f"`{c}`").cast("double") for c in numeric])
-    long = wide.select(*ids, F.explode(F.arrays_zip(names.alias("n"), cells.alias("v"))).alias("_z"))
-    parsed = F.try_to_date(F.col("_z.n"), "yyyy-MM-dd")
-    return long.select(*ids, parsed.alias(name_col), F.col("_z.v").alias(value_col)).where(
-        F.col(name_col).isNotNull() & F.col(value_col).isNotNull()
-    )
+    numeric = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType)
+    days = {f.name: day for f in wide.schema.fields
+            if f.name not in set(ids) and isinstance(f.dataType, numeric) and (day := _as_date(f.name))}
+    keys = wide.select(*ids)
+    schema = T.StructType([*keys.schema.fields, T.StructField(name_col, T.DateType()), T.StructField(value_col, T.DoubleType())])
+    calendar, n_keys = list(days.values()), len(keys.schema)
+
+    def turned(batches):
+        for batch in batches:
+            step = max(1, MOST_CELLS // max(batch.num_rows, 1))
+            for first in range(0, len(calendar), step):
+                columns = batch.columns[n_keys + first : n_keys + first + step]
+                cells = pa.chunked_array([c.cast(pa.float64()) for c in columns], pa.float64()).combine_chunks()
+                filled = pc.indices_nonzero(cells.is_valid()).to_numpy()
+                row, column = filled % batch.num_rows, filled // batch.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(k).take(pa.array(row)) for k in range(n_keys)),
+                     pa.array(calendar[first : first + step], pa.date32()).take(pa.array(column)), cells.take(pa.array(filled))],
+                    schema.names)
+
+    return wide.select(*ids, *days).mapInArrow(turned, schema)
 
 
 def wide_csv_lines(daily_long: DataFrame, sensors: DataFrame, spans: DataFrame, unit_cols=("statistic",)) -> DataFrame:

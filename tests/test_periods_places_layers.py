@@ -7,9 +7,10 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from loam.operators import periods
+from loam.operators import periods, reshape
 from loam.operators.parameters import station_parameters
 from loam.operators.places import site_clusters
 from loam.operators.series import correlation, monthly_matchup
@@ -187,3 +188,14 @@ def test_months_pair_the_days_that_have_both(spark):
     rows = [("c", "n", 1.0, 2.0, date(2020, 5, 3), 0.1, 0.5, None), ("c", "n", 1.0, 2.0, date(2020, 5, 9), 0.3, None, 0.02)]
     row, = monthly_matchup(spark.createDataFrame(rows, columns)).collect()
     assert row.month == date(2020, 5, 1) and tuple(row)[5:] == pytest.approx((2, 0.2, 1, 0.5, 0.1, 1, 0.02, 0.3))
+
+
+def test_wide_cells_become_rows(spark):
+    """Empty cells, text, and numbers under other names give no rows; repeated rows stay."""
+    wide = spark.sql("""SELECT * FROM VALUES (1, 0.5D, CAST(NULL AS INT), 'POINT (1 2)', 7D), (1, 0.5D, NULL, NULL, 7D), (NULL, double('NaN'), 3, '', NULL)
+                        AS t(sensor_id, `2024-02-29`, `2024-03-01`, geometry, `2024-02-30`)""")
+    rows = reshape.unpivot_dates(wide, ["sensor_id"]).collect()
+    assert sorted(map(str, rows)) == sorted(str(Row(sensor_id=i, date=date(*day), value=v)) for i, day, v in [
+        (1, (2024, 2, 29), 0.5), (1, (2024, 2, 29), 0.5), (None, (2024, 2, 29), float("nan")), (None, (2024, 3, 1), 3.0)])
+    assert reshape.unpivot_dates(wide.where("false"), ["sensor_id"]).count() == 0
+    assert reshape.unpivot_dates(wide.select("sensor_id", "geometry"), ["sensor_id"]).count() == 0
