@@ -1,7 +1,8 @@
-"""Licences of files: TF-IDF cosine of licence lines to templates, then inheritance from the nearest directory.
+"""Licences of files: TF-IDF cosine of headers and licence files to templates, then inheritance from the nearest directory.
 
-Everything is a DataFrame operation.  A file's own licence comes from its lines.  A file without one takes
-that of the closest directory on its path which holds a licence file.
+Everything is a DataFrame operation.  A file's own licence comes from its statements: comment blocks,
+paragraphs and single lines, and the whole text of a licence file.  A file without one takes that of the
+closest directory on its path which holds a licence file.
 """
 
 from __future__ import annotations
@@ -9,26 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Common licence statements as they stand in file headers and at the top of licence files, by SPDX identifier.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("BSD-3-Clause", "Released under the 3-clause BSD License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
-)
-#: Parts of words without which no line states a licence; tested before any text is split.
-HINTS = ("icens", "icenc", "ICENS", "ICENC", "ermission", "PERMISSION", "edistribution", "REDISTRIBUTION", "ublic domain", "PUBLIC DOMAIN")
+from loam.llm.license_texts import known_texts
+
+#: Parts of words of which a text must hold one to count as a statement about its licence.
+HINTS = ("icens", "icenc", "ICENS", "ICENC", "ermission", "PERMISSION", "edistribut", "REDISTRIBUT", "ublic domain", "PUBLIC DOMAIN",
+         "reative Commons", "REATIVE COMMONS", "CC0")
+#: Weighted terms of templates that are sent to all tasks; more are joined by a shuffle.
+MOST_BROADCAST_TERMS = 1_000_000
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-._].*)?$"
 
 
@@ -44,30 +32,41 @@ def _terms(text: str) -> Column:
     return F.expr(f"filter(transform(split(lower({text}), '[^a-z0-9.]+'), x -> rtrim('.', x)), x -> x <> '')")
 
 
-def template_table(spark: SparkSession, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
-    """The templates as rows (license_id, template)."""
-    return spark.createDataFrame(list(templates), "license_id string, template string")
+def _statements(text: Column, whole: Column) -> Column:
+    """Parts of a text that may state a licence, each once: lines, paragraphs, blocks between empty lines, and all of it if ``whole``.
+
+    A paragraph of a comment ends at a line without letters and digits, a block only at an empty line.
+    Comment signs need no care, as terms hold letters, digits and full stops only.
+    """
+    return F.array_distinct(F.concat(
+        F.split(text, r"\r?\n"), F.split(text, r"\n[\s\p{Punct}]*\n"), F.split(text, r"\n[ \t\r]*\n"),
+        F.when(whole, F.array(text)).otherwise(F.array().cast("array<string>"))))
+
+
+def template_table(spark: SparkSession, templates: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Templates, by default those of common licences, as rows (license_id, template)."""
+    return spark.createDataFrame(known_texts() if templates is None else templates, "license_id string, template string")
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_cosine: float = 0.7,
                   path_column: str = "path", text_column: str = "text") -> DataFrame:
     """Return (path, license_id, basis, similarity, license_directory) for each input row.
 
-    ``basis`` is 'own' (a line of the file matches a template), 'inherited' (from a licence file in its
-    directory or the nearest one above) or 'none'.  Among templates and lines the largest cosine wins,
+    ``basis`` is 'own' (a statement of the file matches a template), 'inherited' (from a licence file in its
+    directory or the nearest one above) or 'none'.  Among templates and statements the largest cosine wins,
     among equals the first identifier; among licence files of a directory likewise.  Null texts count as
     empty; rows with a null path have no directory.  Rows that repeat a path share the file's licence.
-    ``templates`` must be a small table; other columns of ``files`` are ignored.
+    Other columns of ``files`` are ignored.
     """
     templates = templates if templates is not None else template_table(files.sparkSession)
     files = files.select(F.col(path_column).cast("string").alias("path"), F.col(text_column).cast("string").alias("text"))
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
     lines = files.where(_hinted(F.col("text")) & F.col("path").isNotNull()).select(
-        "path", F.explode(F.split("text", r"\r?\n")).alias("line")).where(_hinted(F.col("line"))).distinct()
+        "path", F.explode(_statements(F.col("text"), name.rlike(LICENCE_FILE))).alias("line")).where(_hinted(F.col("line"))).distinct()
     own = _closest_templates(lines, templates, least_cosine).groupBy("path").agg(
         F.max_by("license_id", "rank").alias("own_license"), F.max("similarity").alias("own_similarity"))
 
     directory = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    name = F.regexp_extract("path", r"([^/]*)$", 1)
     granted = own.where(name.rlike(LICENCE_FILE)).groupBy(directory.alias("license_directory")).agg(
         F.max_by("own_license", F.struct("own_similarity", F.expr("transform(split(own_license, ''), x -> -ascii(x))"))).alias("granted"),
         F.max("own_similarity").alias("granted_similarity"))
@@ -90,7 +89,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_co
 
 
 def _closest_templates(lines: DataFrame, templates: DataFrame, least_cosine: float) -> DataFrame:
-    """(path, license_id, similarity, rank) of lines and templates at a large enough cosine of TF-IDF weights."""
+    """(path, license_id, similarity, rank) of statements and templates at a large enough cosine of TF-IDF weights."""
     numbered = templates.select("license_id", "template", F.xxhash64("license_id", "template").alias("template_no"))
     terms = numbered.select("license_id", "template_no", F.explode(_terms("template")).alias("term")).groupBy(
         "license_id", "template_no", "term").agg(F.count("*").alias("tf"))
@@ -100,11 +99,14 @@ def _closest_templates(lines: DataFrame, templates: DataFrame, least_cosine: flo
     lengths = weighted.groupBy("template_no").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_length"))
     weighted = weighted.join(lengths, "template_no").select("license_id", "template_no", "term", "weight", "template_length")
 
+    few = weighted.count() <= MOST_BROADCAST_TERMS
+    rarity, weighted = (F.broadcast(rarity), F.broadcast(weighted)) if few else (rarity, weighted)
+
     of_line = lines.select("path", F.xxhash64("line").alias("line_no"), F.explode(_terms("line")).alias("term")).groupBy(
-        "path", "line_no", "term").agg(F.count("*").alias("tf")).join(F.broadcast(rarity), "term", "left").withColumn(
+        "path", "line_no", "term").agg(F.count("*").alias("tf")).join(rarity, "term", "left").withColumn(
         "weight", F.col("tf") * F.coalesce("idf", F.lit(1.0) + F.log(F.lit(n + 1.0))))
     length = of_line.groupBy("path", "line_no").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    dots = of_line.join(F.broadcast(weighted.withColumnRenamed("weight", "template_weight")), "term").groupBy(
+    dots = of_line.join(weighted.withColumnRenamed("weight", "template_weight"), "term").groupBy(
         "path", "line_no", "license_id", "template_no", "template_length").agg(F.sum(F.col("weight") * F.col("template_weight")).alias("dot"))
     cosine = F.round(F.col("dot") / F.col("length") / F.col("template_length"), 9)
     first = F.expr("transform(split(license_id, ''), x -> -ascii(x))")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import textwrap
 from datetime import datetime, timedelta
 
+
+from loam.llm.license_texts import known_texts
 from loam.llm.licenses import scan_licenses
 from loam.llm.revisits import resolve_revisits
 
@@ -23,6 +26,25 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     assert scan_licenses(table.where("false")).count() == 0
 
 
+def test_licences_in_all_spellings_of_files(spark):
+    """Notices, titles and whole texts of every known licence, wrapped, commented, and in small letters."""
+    def commented(text, sign):
+        return "\n".join(f"{sign} {line}" for line in ["Copyright 2021 Ana Roe", "", *textwrap.wrap(text, 60), ""]) + "\n\nimport os\nprint(1)"
+
+    files = []
+    for k, (license_id, text) in enumerate(known_texts()):
+        files += [(f"{license_id}/{k}/a.py", commented(text, "#")), (f"{license_id}/{k}/b.c", commented(text, " *")),
+                  (f"{license_id}/{k}/LICENSE", "Copyright (c) 2021 Ana Roe\n\n" + "\n".join(textwrap.wrap(text, 70)).lower().replace("cc0", "CC0"))]
+    files += [
+        ("GPL-3.0/COPYING", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n"
+                            " Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing it is not allowed."),
+        ("none/1", "The licence to drive was lost.\nThe shop has a license to sell wine until 2030."), ("none/2", "SPDX-License-Identifier: Zlib"),
+        ("none/3", "permission " * 3000),
+    ]
+    found = {r.path: r.license_id for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {p: i for p, i in found.items() if (i or "none") != p.split("/")[0]} == {}
+
+
 def test_revisits_find_the_latest_earlier_response(spark):
     start = datetime(2024, 1, 1)
     at = lambda hours: start + timedelta(hours=hours)
