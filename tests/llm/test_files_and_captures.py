@@ -5,7 +5,6 @@ from __future__ import annotations
 import textwrap
 from datetime import datetime, timedelta
 
-
 from loam.llm.license_texts import known_texts
 from loam.llm.licenses import scan_licenses
 from loam.llm.revisits import resolve_revisits
