@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,6 +77,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_micros(ts: Column) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp read as UTC (session zone ignored)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"), ts)
+
+
 def day_key(d: Column) -> Column:
     """A date as its ``yyyy-MM-dd`` column name."""
     return F.date_format(d, "yyyy-MM-dd")

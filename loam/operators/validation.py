@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loam.functions.geometry import utc_micros
 from loam.functions.soil import SENTINELS, VALID_MAX, VALID_MIN, is_soil_moisture
 from loam.operators.daily import spread
 
@@ -15,11 +14,6 @@ ISSUES = ("duplicate", "unknown_sensor", "missing", "sentinel", "out_of_range",
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _ntz_as_utc_micros(ts):
-    """Microseconds since the epoch of a zone-less timestamp read as UTC (session zone ignored)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"), ts)
-
-
 # Largest run of identical lines expanded by one generator row; longer runs are split first.
 EXPAND_CHUNK = 100_000
 
@@ -64,7 +58,7 @@ def readings_validation(readings: DataFrame, sensors: DataFrame, late_after_days
         .when(out_of_range, "out_of_range")
         .otherwise("ok")
     )
-    late = (F.unix_micros("received_at") - _ntz_as_utc_micros(F.col("ts"))) > F.lit(int(late_after_days * MICROS_PER_DAY))
+    late = (F.unix_micros("received_at") - utc_micros(F.col("ts"))) > F.lit(int(late_after_days * MICROS_PER_DAY))
     return rows.select(
         "sensor_id", "ts", "value", "received_at", F.col("occurrence").cast("int").alias("occurrence"),
         issue.alias("issue"), late.alias("late"), "continent", "network", "variable",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loam.plans import catalog, exports, ground, jobs, satellite
+from loam.plans import catalog, exports, ground, jobs, moisture, satellite
 from loam.plans.sql import reference_sql
 from tests.conftest import assert_same_rows
 
@@ -81,6 +81,9 @@ QUERIES = {
     "monthly_anomalies": ground.monthly_anomalies,
     "multi_variable_extract": jobs.multi_variable_extract,
     "geoparquet_metadata": exports.geoparquet_metadata,
+    "clean_readings": moisture.clean_readings,
+    "root_zone_moisture": moisture.root_zone_moisture,
+    "overpass_matchup": moisture.overpass_matchup,
 }
 ORDERED = {"station_series": ground.station_series}
 
