@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, sf_dir), where sf_dir is the folder of the other tables, and returns the
 documents that go on, with all columns.  The last stage returns the encoded texts.  Between stages the
 documents are written as Parquet, so that a lost executor or a restart costs one stage at most.
+
+Ids tell documents apart: what is decided about one row holds for all rows with its id.  Rows without an id are kept.
 """
 
 from __future__ import annotations
@@ -28,6 +30,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids, "doc_id", "left_anti")
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that have both id and text in common.  Only documents whose id repeats are moved for it."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return docs
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(
+        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language, or with none that is more likely than all others together."""
     bound_batches(spark)
@@ -39,6 +50,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the smallest id of each group of near duplicates."""
     bound_batches(spark)
+    docs = _once(docs)
     return _without(docs, near_duplicates(docs).where("not kept"))
 
 
