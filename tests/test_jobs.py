@@ -7,6 +7,7 @@ import struct
 import zipfile
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from loam.operators import daily, reshape
@@ -218,6 +219,24 @@ def test_stream_counts_lines_after_their_day_closed(spark, tmp_path):
     assert late_lines_dropped(query) >= 1
 
 
+def test_stream_takes_many_files_together_and_holds_one_row_a_day(spark, tmp_path):
+    from loam.sources.tables import SCHEMAS
+
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    arrival = datetime(2030, 1, 1)
+    # made-up readings, one file each: copies in other files, both zeros, an even count, and a closing line years later
+    lines = [(1, datetime(2020, 1, 1, 1), 0.1), (1, datetime(2020, 1, 1, 1), 0.1), (1, datetime(2020, 1, 1, 2), 0.2), (1, datetime(2020, 1, 1, 3), 0.6),
+             (1, datetime(2020, 1, 1, 4), 0.3), (2, datetime(2020, 1, 1, 4), 0.0), (2, datetime(2020, 1, 1, 4), -0.0), (2, datetime(2020, 1, 1, 5), 0.3)]
+    for i, (sensor, ts, value) in enumerate([*lines, (-1, datetime(2025, 1, 1), None)]):
+        spark.createDataFrame([(sensor, "e", "n", "soil_moisture", ts, value, None, None, arrival)], SCHEMAS["readings"]).coalesce(1).write.parquet(f"{src}/{i}")
+    query = start_daily_stream(spark, f"{src}/*", out, ck)
+    batches = [p for p in query.recentProgress if p["numInputRows"]]
+    assert len(batches) == 1
+    assert sum(op["numRowsTotal"] for op in batches[0]["stateOperators"]) == 2
+    got = {r["sensor_id"]: (r["mean"], r["median"], r["std"]) for r in spark.read.parquet(out).collect()}
+    assert got == {1: pytest.approx((0.3, 0.25, 0.035**0.5)), 2: pytest.approx((0.15, 0.15, 0.15))}
+
+
 def test_a_failed_unit_leaves_the_others_alone(spark, sf0001, tmp_path):
     """One network's rows cannot be computed (a made-up fault); it alone fails, and a later run completes it."""
     t = Tables(spark, sf0001)
