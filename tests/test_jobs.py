@@ -237,6 +237,13 @@ def test_stream_takes_many_files_together_and_holds_one_row_a_day(spark, tmp_pat
     assert got == {1: pytest.approx((0.3, 0.25, 0.035**0.5)), 2: pytest.approx((0.15, 0.15, 0.15))}
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "CSV_ROWS", 10, raising=False)
+    export.write_csv(spark.range(25).selectExpr("'a' as unit", "id"), str(tmp_path / "out"), ("unit",), ("id",))
+    sizes = [len(f.read_text().splitlines()) - 1 for f in (tmp_path / "out/unit=a").glob("*.csv")]
+    assert sum(sizes) == 25 and max(sizes) <= 10
+
+
 def test_a_failed_unit_leaves_the_others_alone(spark, sf0001, tmp_path):
     """One network's rows cannot be computed (a made-up fault); it alone fails, and a later run completes it."""
     t = Tables(spark, sf0001)
