@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loam.llm import personal_data as rules
+from loam.llm import text_scores
 from loam.llm.byte_pairs import SPLIT, decode_ids, default_ranks_path, encode_texts, read_ranks
 from loam.llm.decontamination import WINDOW, _most_cosine, find_benchmark_items, longest_common_subsequence
 from loam.llm.languages import identify_languages
@@ -55,6 +56,21 @@ def test_scores_and_word_baseline(make_docs, sentences):
     assert nothing["held_out"] and nothing["n_known"] == 0 and nothing["score"] < 0
 
 
+@pytest.mark.parametrize("in_memory", [1 << 20, 40])
+def test_scores_leave_out_no_byte_string(make_docs, sentences, monkeypatch, in_memory):
+    monkeypatch.setattr(text_scores, "MAX_STRINGS", in_memory)
+    monkeypatch.setattr(text_scores, "GROUP_STRINGS", 500)
+    # made up: beside the last text, which repeats one word, the strings of all others are rare
+    texts = [*(t or "" for t in sentences), "Zebra quux \u00fcber 42", "the unseen words of the text", "blank " * 400_000]
+    learns = [i % 4 != 0 or i == len(texts) - 1 for i in range(len(texts))]
+    data = np.frombuffer("".join(texts[:-1]).encode(), np.uint8)
+    scorer = Scorer([trie_of([t for t, learned in zip(texts, learns) if learned])])
+    wanted = scorer.score(data, np.cumsum([0, *(len(t.encode()) for t in texts[:-1])]))[:, 0] / math.log(10)
+    rows = score_documents(make_docs(texts), (F.col("doc_id") % 4 != 0) | (F.col("doc_id") == len(texts) - 1)).collect()
+    got = {r["doc_id"]: r["score"] for r in rows}
+    assert [got[i] for i in range(len(texts) - 1)] == pytest.approx(wanted.tolist(), rel=1e-5)
+
+
 def test_languages(make_docs):
     rng = random.Random(1)
     words = {"en": "the and with this that from they house water thing".split(), "de": "und der nicht schön über straße haus wasser ding".split()}
