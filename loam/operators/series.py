@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loam.functions.geometry import clamp
@@ -10,6 +10,14 @@ from loam.operators.daily import spread
 from loam.operators.sites import SITE_KEY
 
 
+def _series_code(*keys: str) -> Column:
+    """One number for all rows of a series.  Rows dealt out by it need no shuffle for a window over the same number.
+
+    Spark does not see that for coordinates themselves, as windows compare floating-point numbers in another form.
+    """
+    return F.xxhash64(*keys)
+
+
 def union_dates(series: DataFrame) -> DataFrame:
     """Distinct dates on which any site of a network has a value of a variable."""
     return series.select("continent", "network", "variable", "date").distinct()
@@ -19,21 +27,28 @@ def align_dates(sites: DataFrame, series: DataFrame, variables) -> DataFrame:
     """Every site on every date of its network's union for each variable.
 
     Each network's dates for a variable are gathered into one sorted array -
-    bounded by the days of the imagery window - and joined to the sites by key,
-    so the join side per key is a single row.  The sites are spread over the
-    shuffle partitions before the arrays are exploded, so a network holding a
-    large share of the sites does not expand inside one task.  A site whose
-    network has no date for a variable keeps one row with a NULL date.
+    bounded by the days of the imagery window - and so are each site's values.
+    Both are joined to the sites before they are exploded, so the long rows
+    are never shuffled and those of a series lie together.  The sites are
+    spread over the shuffle partitions first, so a network holding a large
+    share of the sites does not expand inside one task.  A site whose network
+    has no date for a variable keeps one row with a NULL date.
     """
     dates = union_dates(series).groupBy("continent", "network", "variable").agg(
         F.sort_array(F.collect_list("date")).alias("_dates")
     )
+    values = series.where(F.col("date").isNotNull()).groupBy(*SITE_KEY, "variable").agg(
+        F.collect_list(F.struct("date", "value")).alias("_values")
+    )
     per_var = sites.select(*SITE_KEY, "station", F.explode(F.array(*[F.lit(v) for v in variables])).alias("variable"))
-    keyed = spread(per_var.join(dates, ["continent", "network", "variable"], "left"), *SITE_KEY)
-    spine = keyed.select(*SITE_KEY, "station", "variable", F.explode_outer("_dates").alias("date"))
-    values = series.select(*SITE_KEY, "variable", "date", "value")
-    out = spine.join(values, [*SITE_KEY, "variable", "date"], "left")
-    return out.select(*SITE_KEY[:2], "station", *SITE_KEY[2:], "variable", "date", "value")
+    joined = per_var.join(values, [*SITE_KEY, "variable"], "left").join(dates, ["continent", "network", "variable"], "left")
+    present = F.coalesce("_values", F.array().cast(values.schema["_values"].dataType))
+    value_type = series.schema["value"].dataType
+    missing = F.transform(F.array_except("_dates", present["date"]),
+                          lambda d: F.struct(d.alias("date"), F.lit(None).cast(value_type).alias("value")))
+    rows = spread(joined, _series_code(*SITE_KEY, "variable")).select(
+        *SITE_KEY[:2], "station", *SITE_KEY[2:], "variable", F.explode_outer(F.concat(present, missing)).alias("_row"))
+    return rows.select(*SITE_KEY[:2], "station", *SITE_KEY[2:], "variable", "_row.date", "_row.value")
 
 
 def interpolate_gaps(aligned: DataFrame, keys=(*SITE_KEY, "variable")) -> DataFrame:
@@ -45,12 +60,13 @@ def interpolate_gaps(aligned: DataFrame, keys=(*SITE_KEY, "variable")) -> DataFr
     series for one variable, bounded by the number of dates.
     """
     rows = aligned.where(F.col("date").isNotNull())
-    w = Window.partitionBy(*keys).orderBy("date")
+    one_series = Window.partitionBy(_series_code(*keys), *keys)
+    w = one_series.orderBy("date")
     rows = rows.withColumn("_rn", F.row_number().over(w))
     present_rn = F.when(F.col("value").isNotNull(), F.col("_rn"))
     back = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The next present value is the last one seen in descending order, so both frames only ever grow.
-    ahead = Window.partitionBy(*keys).orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = one_series.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select(
         "*",
         F.last("value", ignorenulls=True).over(back).alias("_pv"),
