@@ -18,7 +18,7 @@ from loam.llm.decontamination import find_benchmark_items
 from loam.llm.languages import UNKNOWN, identify_languages
 from loam.llm.near_duplicates import near_duplicates
 from loam.llm.personal_data import mask_personal_data
-from loam.session import scratch_path
+from loam.session import scratch_path, stored
 
 #: Up to so many ids (eight bytes each) are sent to all tasks; more are joined by a shuffle.
 MOST_BROADCAST_IDS = 1_000_000
@@ -68,10 +68,13 @@ def masked_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts, and decode the ids again so that a reader can compare: doc_id, n_tokens, token_ids, text."""
+    """Encode the texts, and decode the ids again so that a reader can compare: doc_id, n_tokens, token_ids, text.
+
+    The ids are stored in between: steps in one task would each keep a Python worker, and its memory, for good.
+    """
     bound_batches(spark)
     ranks = read_ranks(default_ranks_path())
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    return decode_ids(stored(encode_texts(docs, ranks), "token-ids"), ranks).select(
         "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").cast("string").alias("text"))
 
 

@@ -82,6 +82,7 @@ def test_token_ids_decode_to_the_text(spark, folder, texts):
     rows = [*enumerate(texts), (80, ""), (81, None), (None, texts[2])]
     found = STAGES["tokens"](spark, table(spark, rows), folder[0])
     assert sorted((r.doc_id is not None, r.doc_id or 0, r.text) for r in found.collect()) == expected(rows)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1  # Python workers a task
     assert found.where(F.size("token_ids") != F.col("n_tokens")).count() == 0
 
 
