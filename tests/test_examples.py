@@ -158,6 +158,21 @@ def test_site_rollup_and_first_non_null(spark):
     assert out[("mean", date(2020, 1, 1))]["n_sensors"] == 3
 
 
+def test_site_days_without_readings_stay(spark):
+    def reading(sensor, day, value):
+        return (sensor, "europe", "NET", "soil_moisture", datetime(2020, 1, day), value, None, None, datetime(2020, 2, 1))
+
+    readings = spark.createDataFrame([reading(1, 1, 0.2), reading(2, 1, 0.4), reading(3, 3, 0.5)], SCHEMAS["readings"])
+    sensors = spark.createDataFrame(
+        [(i, "europe", "NET", f"S{i}", f"s{i}", "sm", f"p{i}", 10.0, lon) + (None,) * 7 for i, lon in ((1, 20.0), (2, 20.0), (3, 21.0))],
+        SCHEMAS["sensors"])
+    rows = sites.calendar_rollup(readings, sensors, ("mean",), ("median",), ("station",)).collect()
+    assert sorted((r["longitude"], r["date"].day, r["n_sensors"], r["station"]) for r in rows) == [
+        (lon, day, n, station) for lon, n, station in ((20.0, 2, "S1"), (21.0, 1, "S3")) for day in (1, 2, 3)]
+    values = {(r["longitude"], r["date"].day): r["value"] for r in rows if r["value"] is not None}
+    assert set(values) == {(20.0, 1), (21.0, 3)} and approx(values[20.0, 1], 0.3) and approx(values[21.0, 3], 0.5)
+
+
 def test_interpolation_over_row_positions(spark):
     vals = [None, 1.0, None, None, 4.0, None]
     dates = [date(2020, 1, 1), date(2020, 1, 2), date(2020, 1, 9), date(2020, 2, 1), date(2020, 2, 2), date(2021, 1, 1)]

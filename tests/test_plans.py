@@ -58,3 +58,13 @@ def test_archive_lines_are_read_once(spark, sf001, query):
 
 def test_terrain_cells_are_dealt_out_once(spark, sf001):
     assert physical(satellite.slope_aspect(spark, sf001)).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("query", [jobs.site_rollup, jobs.site_aggregate])
+def test_sites_combine_observed_days_only(spark, sf001, query):
+    plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    lines = [line for line in plan.splitlines() if line.strip()]
+    depth = [next(i for i, c in enumerate(line) if c.isalpha()) for line in lines]
+    calendar = next(i for i, line in enumerate(lines) if "Generate explode(sequence" in line)
+    above = [i for i in range(calendar) if all(depth[i] < d for d in depth[i + 1:calendar + 1])]
+    assert above and not any("Aggregate" in lines[i] for i in above)
