@@ -68,3 +68,9 @@ def test_sites_combine_observed_days_only(spark, sf001, query):
     calendar = next(i for i, line in enumerate(lines) if "Generate explode(sequence" in line)
     above = [i for i in range(calendar) if all(depth[i] < d for d in depth[i + 1:calendar + 1])]
     assert above and not any("Aggregate" in lines[i] for i in above)
+
+
+@pytest.mark.parametrize("query", [catalog.scan_observations, catalog.scan_rejects])
+def test_station_lines_are_split_once(spark, sf001, query):
+    plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and plan.count("regexp_replace(") == 1
